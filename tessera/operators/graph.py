@@ -62,34 +62,33 @@ def connected_components(
     Raises ``NotConvergedError`` rather than return unconverged labels.
     """
     spark = vertices.sparkSession
+    ids = vertices.select("id").distinct()
     edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    edges = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = _cut(edges.distinct(), spark)
-    labels = _cut(vertices.select(F.col("id"), F.col("id").alias("label")).distinct(), spark)
+    # both directions, plus a self-edge per vertex that carries its own label
+    edges = _cut(
+        edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .union(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+        .distinct(),
+        spark,
+    )
+    labels = _cut(ids.select("id", F.col("id").alias("label")), spark)
     for _ in range(max_rounds):
-        nbr = (
+        prop = (
             edges.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy("dst")
-            .agg(F.min("label").alias("nl"))
+            .agg(
+                F.min("label").alias("nl"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"),
+            )
             .withColumnRenamed("dst", "id")
         )
-        step = labels.join(nbr, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jump = step.alias("s").join(
-            step.select(F.col("id").alias("lid"), F.col("label").alias("ll")),
-            F.col("s.label") == F.col("lid"),
-            "left",
-        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = _cut(jump, spark)
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "id")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        hop = prop.select(F.col("id").alias("lid"), F.col("nl").alias("ll"))
+        jumped = prop.join(hop, prop["nl"] == hop["lid"], "left").select(
+            "id", F.least("nl", F.coalesce("ll", "nl")).alias("label"), "old"
         )
-        labels = new
+        new = _cut(jumped.withColumn("changed", F.col("label") != F.col("old")), spark)
+        changed = new.filter("changed").limit(1).count()
+        labels = new.select("id", "label")
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
     raise NotConvergedError(f"connected components did not converge in {max_rounds} rounds")
@@ -100,43 +99,57 @@ def pagerank(
     edges: DataFrame,
     reset: float = 0.15,
     tol: float = 1e-5,
-    max_rounds: int = 200,
+    max_rounds: int = 500,
+    check_every: int = 4,
+    checkpoint_every: int = 12,
 ) -> DataFrame:
     """Weighted PageRank, scaled so the ranks sum to the number of vertices.
 
     Iterates r(v) = reset + (1 - reset) * sum over edges u->v of r(u) * w(u,v) / W(u),
     with W(u) the total out-weight of u, until no rank moves by more than ``tol``;
-    a vertex without in-edges keeps ``reset``. Edges are pre-normalised once and
-    kept checkpointed; each round is one join on ``src`` and one aggregation on ``dst``.
+    a vertex without in-edges keeps ``reset``. Edges are normalised once and
+    checkpointed. Each round is one job: a join on ``src``, an aggregation on
+    ``dst``. Every ``check_every`` rounds the ranks are materialised (cached, or
+    checkpointed every ``checkpoint_every`` rounds to cut the lineage) and the
+    largest change of the last round is read back; stopping a few rounds past
+    the first converged round only moves the ranks closer to the fixed point.
     """
     spark = vertices.sparkSession
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
+    ids = vertices.select("id").distinct()
+    # every vertex also gets a marker edge to itself (p = 0) that carries its
+    # current rank into its own group, so one join per round yields both the
+    # incoming sum and the old rank, and the plan references the ranks once
     norm = _cut(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")),
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"), F.lit(False).alias("own"))
+        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))),
         spark,
     )
-    ids = _cut(vertices.select("id").distinct(), spark)
-    ranks = ids.select("id", F.lit(1.0).alias("rank"))
-    for _ in range(max_rounds):
-        contrib = (
+    ranks = _cut(ids.select("id", F.lit(1.0).alias("rank")), spark)
+    previous = None
+    for i in range(1, max_rounds + 1):
+        grouped = (
             norm.join(ranks.withColumnRenamed("id", "src"), "src")
             .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("s"))
-            .withColumnRenamed("dst", "id")
-        )
-        new = _cut(
-            ids.join(contrib, "id", "left").select(
-                "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank")
-            ),
-            spark,
+            .agg(
+                F.sum(F.col("rank") * F.col("p")).alias("s"),
+                F.max(F.when(F.col("own"), F.col("rank"))).alias("old"),
+            )
         )
-        delta = (
-            new.alias("n")
-            .join(ranks.alias("o"), "id")
-            .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("d"))
-            .first()["d"]
+        new_rank = F.lit(reset) + F.lit(1.0 - reset) * F.col("s")
+        stepped = grouped.select(
+            F.col("dst").alias("id"), new_rank.alias("rank"), F.abs(new_rank - F.col("old")).alias("delta")
         )
-        ranks = new
+        if i % check_every != 0 and i < max_rounds:
+            ranks = stepped.select("id", "rank")
+            continue
+        stepped = _cut(stepped, spark) if i % checkpoint_every == 0 else stepped.cache()
+        delta = stepped.agg(F.max("delta").alias("d")).first()["d"]
+        if previous is not None:
+            previous.unpersist()
+        previous = stepped
+        ranks = stepped.select("id", "rank")
         if delta is None or delta <= tol:
             total = ranks.agg(F.sum("rank").alias("t"), F.count("*").alias("n")).first()
             scale = (total["n"] / total["t"]) if total["t"] else 1.0

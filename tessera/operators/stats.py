@@ -81,37 +81,54 @@ def describe_columns(df: DataFrame, cols: Sequence[str], label: str = "column")
     return one.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows (a, b, r, n) of guarded Pearson correlations, all computed in one aggregation."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [pearson(a, b).alias(f"r{i}"), F.count(F.when(both, 1)).alias(f"n{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(
+def _long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per (record, pair) with both values present: (a, b, x, y)."""
+    arr = F.array(
         *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"r{i}").alias("r"), F.col(f"n{i}").alias("n"))
-            for i, (a, b) in enumerate(pairs)
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
         ]
     )
-    return one.select(F.explode(rows).alias("p")).select("p.*")
+    long = df.select(F.explode(arr).alias("p")).select("p.*")
+    return long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows (a, b, r, n) of guarded Pearson correlations for the given column pairs.
+
+    Each record is unpivoted into one row per pair, so the aggregation is a
+    handful of moments grouped by pair (with partial aggregation before the
+    shuffle) instead of hundreds of aggregate expressions in one projection.
+    Pairs with no complete record are absent.
+    """
+    long = _long_pairs(df, pairs)
+    return long.groupBy("a", "b").agg(pearson("x", "y").alias("r"), F.count("*").alias("n"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Full symmetric Pearson matrix as (a, b, r) rows over rows with all columns non-null.
+    """Full symmetric Pearson matrix as (a, b, r) rows over records with all columns non-null.
 
-    Only the upper triangle is aggregated; the diagonal is 1.0 (null for a
-    constant column) and the lower triangle mirrors the upper.
+    One tree aggregation (``pyspark.ml.stat.Correlation``) over a vector of the
+    columns; only the k x k matrix comes back to the driver. The diagonal is
+    1.0, and a constant column gives null instead of NaN.
     """
-    complete = df.dropna(subset=list(cols))
-    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    var_aggs = [F.var_pop(F.col(c).cast("double")).alias(f"v_{c}") for c in cols]
-    pair_aggs = [pearson(a, b).alias(f"r_{i}") for i, (a, b) in enumerate(upper)]
-    one = complete.agg(*var_aggs, *pair_aggs)
-    entries = []
-    for c in cols:
-        entries.append(F.struct(F.lit(c).alias("a"), F.lit(c).alias("b"), F.when(F.col(f"v_{c}") > 0, F.lit(1.0)).alias("r")))
-    for i, (a, b) in enumerate(upper):
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"r_{i}").alias("r")))
-        entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(f"r_{i}").alias("r")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    import math
+
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = df.sparkSession
+    schema = "a string, b string, r double"
+    complete = df.select(*cols).dropna()
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
+    first = vec.limit(1).collect()
+    if not first:
+        return spark.createDataFrame([], schema)
+    m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            v = float(m[i][j])
+            r = None if math.isnan(v) else (1.0 if i == j else max(-1.0, min(1.0, v)))
+            rows.append((a, b, r))
+    return spark.createDataFrame(rows, schema)

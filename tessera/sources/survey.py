@@ -66,16 +66,18 @@ def parse_fixed_width(
 ) -> DataFrame:
     """One double column per layout field (lower-case name); blanks and non-numbers are null.
 
-    ``base`` is the numbering of ``start`` in the layout (1 or 0). One projection
-    does all fields, so the line is scanned once.
+    ``base`` is the numbering of ``start`` in the layout (1 or 0). All fields are
+    cut and parsed by one ``transform`` over the layout, so the plan holds a
+    single parse expression however many fields the layout has.
     """
     wanted = None if fields is None else {f.lower() for f in fields}
-    cols = []
-    for name, start, length in layout:
-        if wanted is not None and name.lower() not in wanted:
-            continue
-        cols.append(parse_decimal(fixed_field("line", start + (1 - base), length)).alias(name.lower()))
-    return lines.select(*cols)
+    chosen = [(n, s, ln) for n, s, ln in layout if wanted is None or n.lower() in wanted]
+    spec = F.array(
+        *[F.struct(F.lit(int(s + (1 - base))).alias("s"), F.lit(int(ln)).alias("l")) for _, s, ln in chosen]
+    )
+    values = F.transform(spec, lambda f: parse_decimal(F.trim(F.substring(F.col("line"), f["s"], f["l"]))))
+    parsed = lines.select(values.alias("_v"))
+    return parsed.select(*[F.col("_v")[i].alias(n.lower()) for i, (n, _, _) in enumerate(chosen)])
 
 
 def survey_records(lines: DataFrame, layout=SURVEY_LAYOUT) -> DataFrame:
@@ -101,10 +103,10 @@ def valid_survey(lines: DataFrame, layout=SURVEY_LAYOUT) -> DataFrame:
 
 def rejected_survey(lines: DataFrame, layout=SURVEY_LAYOUT) -> DataFrame:
     """Quarantine: raw lines whose target codes fail the validity rules."""
-    targets = [
-        parse_decimal(fixed_field("line", start, length)).alias(name.lower())
-        for name, start, length in layout
-        if name.lower() in TARGETS
-    ]
-    tagged = lines.select("line", *targets)
+    targets = [(n, st, ln) for n, st, ln in layout if n.lower() in TARGETS]
+    spec = F.array(*[F.struct(F.lit(st).alias("s"), F.lit(ln).alias("l")) for _, st, ln in targets])
+    values = F.transform(spec, lambda f: parse_decimal(F.trim(F.substring(F.col("line"), f["s"], f["l"]))))
+    tagged = lines.select("line", values.alias("_v")).select(
+        "line", *[F.col("_v")[i].alias(n.lower()) for i, (n, _, _) in enumerate(targets)]
+    )
     return tagged.filter(~validity(tagged)).select("line", F.lit("invalid_target_code").alias("reason"))
