@@ -226,8 +226,8 @@ def turnout_table(spark: SparkSession, data_dir: str, year: int = 2016, period:
     )
 
 
-def county_features(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
-    """Per county: the year's mean labour force and mean rate, joined to its election result."""
+def _county_table(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """County features plus the matched result's name and state."""
     rows = _county_rows(spark, data_dir, None, measures=(RATE, LABOUR_FORCE), year=year)
     per = rows.groupBy("area_code").agg(
         F.avg(F.when(F.col("measure") == LABOUR_FORCE, F.col("value_num"))).alias("mean_labour_force"),
@@ -244,6 +244,13 @@ def county_features(spark: SparkSession, data_dir: str, year: int = 2016) -> Dat
     )
 
 
+def county_features(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Per county: the year's mean labour force and mean rate, joined to its election result."""
+    return _county_table(spark, data_dir, year).select(
+        "area_code", "mean_labour_force", "mean_rate", "total_votes", "share_gop"
+    )
+
+
 FEATURES = ["mean_labour_force", "mean_rate", "share_gop"]
 
 
@@ -255,7 +262,7 @@ def cluster_counties(
     Returns (assigned DataFrame, total cost). Counties number in the thousands,
     so the feature table is cached for the repeated fits.
     """
-    feats = county_features(spark, data_dir, year).dropna(subset=FEATURES)
+    feats = _county_table(spark, data_dir, year).dropna(subset=FEATURES)
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
     z = feats.withColumns(
         {

@@ -73,7 +73,7 @@ def _parsed(lines: DataFrame, chunk_lines: int) -> DataFrame:
     rating = F.regexp_extract(t, RATING_PATTERN, 2)
     date_txt = F.trim(F.regexp_extract(t, RATING_PATTERN, 4))
     user_id = F.when(m, F.regexp_extract(t, RATING_PATTERN, 1).try_cast("bigint"))
-    rating_v = F.when(m & (F.length(rating) <= 2), rating.cast("int"))
+    rating_v = F.when(m, rating.try_cast("int"))
     ok_date = date_txt.rlike(DATE_PATTERN)
     rated_on = F.when(m & ok_date, F.try_to_date(date_txt, "yyyy-MM-dd"))
     is_rating = m & user_id.isNotNull() & rating_v.between(1, 5)
