@@ -120,15 +120,20 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     schema = "a string, b string, r double"
     complete = df.select(*cols).dropna()
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
-    first = vec.limit(1).collect()
-    if not first:
+    spread = complete.agg(
+        F.count("*").alias("_n"), *[(F.max(c) > F.min(c)).alias(c) for c in cols]
+    ).first()
+    if not spread["_n"]:
         return spark.createDataFrame([], schema)
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
     m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(m[i][j])
-            r = None if math.isnan(v) else (1.0 if i == j else max(-1.0, min(1.0, v)))
+            if not (spread[a] and spread[b]) or math.isnan(v):
+                r = None
+            else:
+                r = 1.0 if i == j else max(-1.0, min(1.0, v))
             rows.append((a, b, r))
     return spark.createDataFrame(rows, schema)

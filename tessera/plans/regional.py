@@ -255,7 +255,7 @@ FEATURES = ["mean_labour_force", "mean_rate", "share_gop"]
 
 
 def cluster_counties(
-    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 7, year: int = 2016, runs: int = 3
+    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 7, year: int = 2016, runs: int = 2
 ):
     """k-means over standardised county features; clusters numbered by ascending mean share_gop.
 

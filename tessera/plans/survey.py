@@ -124,7 +124,7 @@ def survey_fitted_values(
     return model.transform(data).select("seqno", F.col(target).alias("actual"), F.col("prediction").alias("fitted"))
 
 
-def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 11, runs: int = 3):
+def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 11, runs: int = 2):
     """Per-record cluster of row-normalised predictors; returns (assignments, cost)."""
     norm = normalize_survey_rows(spark, data_dir)
     data = assemble(norm, [f"{p}_n" for p in PREDICTORS]).select("seqno", "features").cache()
@@ -133,7 +133,7 @@ def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, s
 
 
 def survey_kmeans(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,), seed: int = 11, runs: int = 3
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,), seed: int = 11, runs: int = 2
 ) -> DataFrame:
     """Per k: points, k-means cost on row-normalised predictors, and sqrt(cost / points)."""
     rows = []

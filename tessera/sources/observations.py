@@ -38,7 +38,13 @@ def read_raw_observations(spark: SparkSession, paths, fmt: str = "parquet") -> D
     """Schema-checked read of raw deliveries (parquet, or headerless CSV)."""
     reader = spark.read.schema(RAW_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", "false").option("mode", "PERMISSIVE").csv(paths)
+        return (
+            reader.option("header", "false")
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(paths)
+        )
     return reader.format(fmt).load(paths)
 
 
