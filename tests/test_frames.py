@@ -21,7 +21,7 @@ def test_filters_and_counts(spark, people):
     assert sorted(r["k"] for r in fr.exclude_values(people, "st", ["TX"]).collect()) == ["c", "d", "e"]
     assert fr.distinct_count(people, ["st"]).first()["distinct"] == 2
     assert [tuple(r) for r in fr.value_counts(people, "g").collect()] == [(1, 2), (2, 2), (3, 1)]
-    assert fr.keep_valid_codes(people, {"v": 6, "g": 3}).count() == 2
+    assert sorted(r["k"] for r in fr.keep_valid_codes(people, {"v": 6, "g": 3}).collect()) == ["a", "c", "e"]
 
 
 def test_means_medians_and_shares(spark, people):
