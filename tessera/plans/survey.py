@@ -13,6 +13,7 @@ around repeated fits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -166,39 +167,48 @@ def _standardise(train: DataFrame, test: DataFrame, cols: Sequence[str]):
 
 
 def compare_health_classifiers(
-    spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8
+    spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8, parallel_fits: int = 4
 ) -> DataFrame:
     """Held-out scores of several classifiers for poor health (binary) and the 5-level rating.
 
-    Binary tasks report area under ROC, multiclass tasks weighted F1.
+    Binary tasks report area under ROC, multiclass tasks weighted F1. All models
+    share one cached, seeded split; the fits are independent Spark jobs and are
+    submitted concurrently (``parallel_fits`` at a time), so small per-iteration
+    jobs of one model overlap with those of another.
     """
     data = _labelled(spark, data_dir)
     train, test = hash_split(data, "seqno", seed, train_fraction)
     train, test = train.cache(), test.cache()
     ztrain, ztest = _standardise(train, test, PREDICTORS)
+    ztrain, ztest = ztrain.cache(), ztest.cache()
     n_test = test.count()
-    f1 = MulticlassClassificationEvaluator(metricName="weightedFMeasure", predictionCol="prediction")
-    results = []
-
-    def binary(name, est, tr=train, te=test):
-        model = est.setLabelCol("binary").fit(tr)
-        results.append((name, "binary", "area_under_roc", area_under_roc(model.transform(te), "binary"), n_test))
-
-    def multi(name, est, tr=train, te=test):
-        model = est.setLabelCol("multi").fit(tr)
-        results.append((name, "multiclass", "weighted_f1", float(f1.setLabelCol("multi").evaluate(model.transform(te))), n_test))
-
-    binary("random_forest", RandomForestClassifier(seed=seed))
-    multi("random_forest", RandomForestClassifier(seed=seed))
-    binary("gradient_boosted_trees", GBTClassifier(seed=seed))
-    binary("linear_svm", LinearSVC(maxIter=100), ztrain, ztest)
-    multi("one_vs_rest", OneVsRest(classifier=GBTClassifier(seed=seed, maxIter=10)))
-    binary("neural_network", MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 2], seed=seed, maxIter=200), ztrain, ztest)
-    multi("neural_network", MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 5], seed=seed, maxIter=200), ztrain, ztest)
-    binary("naive_bayes", NaiveBayes(modelType="multinomial", smoothing=1.0))
-    multi("naive_bayes", NaiveBayes(modelType="multinomial", smoothing=1.0))
-    train.unpersist()
-    test.unpersist()
+    ztrain.count()
+
+    plans = [
+        ("random_forest", "binary", lambda: RandomForestClassifier(seed=seed), False),
+        ("random_forest", "multiclass", lambda: RandomForestClassifier(seed=seed), False),
+        ("gradient_boosted_trees", "binary", lambda: GBTClassifier(seed=seed), False),
+        ("linear_svm", "binary", lambda: LinearSVC(maxIter=100), True),
+        ("one_vs_rest", "multiclass", lambda: OneVsRest(classifier=GBTClassifier(seed=seed, maxIter=10), parallelism=5), False),
+        ("neural_network", "binary", lambda: MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 2], seed=seed, maxIter=200), True),
+        ("naive_bayes", "binary", lambda: NaiveBayes(modelType="multinomial", smoothing=1.0), False),
+        ("naive_bayes", "multiclass", lambda: NaiveBayes(modelType="multinomial", smoothing=1.0), False),
+    ]
+
+    def run(plan):
+        name, task, make, scaled = plan
+        tr, te = (ztrain, ztest) if scaled else (train, test)
+        label = "binary" if task == "binary" else "multi"
+        pred = make().setLabelCol(label).fit(tr).transform(te)
+        if task == "binary":
+            return (name, task, "area_under_roc", area_under_roc(pred, label), n_test)
+        f1 = MulticlassClassificationEvaluator(metricName="weightedFMeasure", labelCol=label)
+        return (name, task, "weighted_f1", float(f1.evaluate(pred)), n_test)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        results = list(pool.map(run, plans))
+    for df in (train, test, ztrain, ztest):
+        df.unpersist()
     return spark.createDataFrame(results, "model string, task string, metric string, score double, test_rows bigint")
 
 

@@ -97,13 +97,17 @@ def valid_readings(
 def latest_readings(valid: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per reading key: latest ``loaded_at``, then larger value.
 
-    A null obs_time is one key value (grouping treats nulls as equal). Partial
-    aggregation runs before the shuffle, so repeated deliveries collapse map-side.
+    A null obs_time is one key value (grouping treats nulls as equal). Reading
+    keys are nearly all distinct (repeats are rare), so a map-side partial
+    aggregation would sort every row only to shrink it a little; the rows are
+    hash-partitioned by key first and sorted once after the shuffle. No key is
+    hot: a busy station spreads over its days, elements and times.
     """
     key = key or READING_KEY
     carried = [c for c in ("loaded_at", "value", "m_flag", "s_flag") if c in valid.columns]
     win = F.max(F.struct(*[F.col(c) for c in carried])).alias("w")
-    return valid.groupBy(*key).agg(win).select(*key, *[F.col("w")[c].alias(c) for c in carried])
+    spread = valid.repartition(*[F.col(k) for k in key])
+    return spread.groupBy(*key).agg(win).select(*key, *[F.col("w")[c].alias(c) for c in carried])
 
 
 def clean_observations(raw: DataFrame) -> DataFrame:
