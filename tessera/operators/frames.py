@@ -160,3 +160,34 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     """Set union by position."""
     return union_all(*dfs).distinct()
+
+
+def pair_measures(df: DataFrame, keys: Sequence[str], a: str, b: str, kind: str = "element", value: str = "value") -> DataFrame:
+    """Two measures of one key side by side: the largest ``a`` and the largest ``b``; keys lacking either are left out.
+
+    One grouped aggregation instead of a self-join, so repeated readings cannot multiply.
+    """
+    wide = df.groupBy(*keys).agg(
+        F.max(F.when(F.col(kind) == a, F.col(value))).alias(a),
+        F.max(F.when(F.col(kind) == b, F.col(value))).alias(b),
+    )
+    return wide.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+
+
+def attach_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Adds dimension attributes by equi-join.
+
+    No broadcast hint: Spark broadcasts the dimension only when its size
+    estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks it
+    with run-time sizes) and sort-merges otherwise.
+    """
+    return facts.join(dim, list(on), how)
+
+
+def top_groups_by_sum(df: DataFrame, key: Column | str, col: str, k: int) -> DataFrame:
+    """The k groups with the largest total of ``col`` (ties by key), ranked 1..k."""
+    from tessera.operators.relational import top_k
+
+    kc = F.col(key) if isinstance(key, str) else key
+    sums = df.groupBy(kc.alias("key")).agg(F.sum(F.col(col)).alias("total"))
+    return top_k(sums, [F.col("total").desc(), F.col("key")], k)

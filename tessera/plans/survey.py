@@ -28,7 +28,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.models import area_under_roc, assemble, best_kmeans, class_report, hash_split
+from tessera.operators.models import area_under_roc, assemble, best_kmeans, class_report, hash_split, standardize
 from tessera.operators.stats import correlation_matrix, correlation_pairs, describe_columns
 from tessera.sources.survey import PREDICTORS, TARGETS, rejected_survey, valid_survey
 from tessera.sources.tables import read_table
@@ -154,16 +154,10 @@ def _labelled(spark, data_dir) -> DataFrame:
 
 
 def _standardise(train: DataFrame, test: DataFrame, cols: Sequence[str]):
-    """Standardises with the mean and population deviation of the training rows only."""
-    st = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
-
-    def apply(df):
-        out = df.withColumns(
-            {f"z_{c}": (F.col(c) - F.lit(st[f"m_{c}"])) / F.lit(st[f"s_{c}"] or 1.0) for c in cols}
-        )
-        return assemble(out.drop("features"), [f"z_{c}" for c in cols])
-
-    return apply(train), apply(test)
+    """Standardised predictors (training statistics only) assembled into ``features``."""
+    ztr, zte = standardize(train, test, cols)
+    names = [f"z_{c}" for c in cols]
+    return assemble(ztr.drop("features"), names), assemble(zte.drop("features"), names)
 
 
 def compare_health_classifiers(

@@ -63,12 +63,15 @@ def parse_fixed_width(
     layout: Sequence[tuple[str, int, int]],
     fields: Sequence[str] | None = None,
     base: int = 1,
+    on_bad: str = "null",
 ) -> DataFrame:
-    """One double column per layout field (lower-case name); blanks and non-numbers are null.
+    """One double column per layout field (lower-case name).
 
-    ``base`` is the numbering of ``start`` in the layout (1 or 0). All fields are
-    cut and parsed by one ``transform`` over the layout, so the plan holds a
-    single parse expression however many fields the layout has.
+    ``base`` is the numbering of ``start`` in the layout (1 or 0). A blank or
+    non-numeric field becomes null (``on_bad="null"``), 0.0 (``"zero"``), or
+    fails the job (``"error"``). All fields are cut and parsed by one
+    ``transform`` over the layout, so the plan holds a single parse expression
+    however many fields the layout has.
     """
     wanted = None if fields is None else {f.lower() for f in fields}
     chosen = [(n, s, ln) for n, s, ln in layout if wanted is None or n.lower() in wanted]
@@ -77,7 +80,17 @@ def parse_fixed_width(
     )
     values = F.transform(spec, lambda f: parse_decimal(F.trim(F.substring(F.col("line"), f["s"], f["l"]))))
     parsed = lines.select(values.alias("_v"))
-    return parsed.select(*[F.col("_v")[i].alias(n.lower()) for i, (n, _, _) in enumerate(chosen)])
+    cols = []
+    for i, (n, _, _) in enumerate(chosen):
+        v = F.col("_v")[i]
+        if on_bad == "zero":
+            v = F.coalesce(v, F.lit(0.0))
+        elif on_bad == "error":
+            v = F.when(v.isNull(), F.raise_error(F.lit(f"field {n} is not a number"))).otherwise(v).cast("double")
+        elif on_bad != "null":
+            raise ValueError(f"on_bad must be null, zero or error, not {on_bad!r}")
+        cols.append(v.alias(n.lower()))
+    return parsed.select(*cols)
 
 
 def survey_records(lines: DataFrame, layout=SURVEY_LAYOUT) -> DataFrame:

@@ -92,3 +92,41 @@ def test_text_readers(spark, tmp_path):
     (pre / "b.csv").write_text("title\nunits\n7,8,9\n")
     body = read_with_preamble(spark, str(pre), skip=2).select("fields").collect()
     assert sorted(r[0] for r in body) == [["1", "2", "3"], ["4", "5", "6"], ["7", "8", "9"]]
+
+
+def test_pairs_dimensions_and_group_totals(spark):
+    obs = spark.createDataFrame(
+        [("s", 1, "TMAX", 30), ("s", 1, "TMAX", 32), ("s", 1, "TMIN", 10), ("s", 2, "TMAX", 25), ("t", 1, "TMIN", 5)],
+        "station string, day int, element string, value int",
+    )
+    pairs = fr.pair_measures(obs, ["station", "day"], "TMAX", "TMIN").collect()
+    assert [(r["station"], r["day"], r["TMAX"], r["TMIN"]) for r in pairs] == [("s", 1, 32, 10)]
+    dim = spark.createDataFrame([("s", "Alpha")], "station string, name string")
+    assert fr.attach_dimension(obs, dim, ["station"], "left").filter(F.col("name").isNull()).count() == 1
+    top = fr.top_groups_by_sum(obs, "station", "value", 1).collect()
+    assert (top[0]["rank"], top[0]["key"], top[0]["total"]) == (1, "s", 97)
+
+
+def test_model_helpers(spark):
+    from tessera.operators.models import derive_label, index_labels, standardize
+
+    tr = spark.createDataFrame([(1.0,), (3.0,)], "x double")
+    te = spark.createDataFrame([(5.0,)], "x double")
+    ztr, zte = standardize(tr, te, ["x"])
+    assert sorted(r["z_x"] for r in ztr.collect()) == [-1.0, 1.0] and zte.first()["z_x"] == 3.0
+    df = spark.createDataFrame([(1.7, "Pop"), (2.2, "Jazz"), (0.5, "Polka")], "v double, g string")
+    assert [r["label"] for r in derive_label(df, "v").collect()] == [1.0, 2.0, 0.0]
+    assert [r["label"] for r in derive_label(df, "v", "below", threshold=2).collect()] == [1.0, 0.0, 1.0]
+    assert [r["label"] for r in derive_label(df, "g", "one_vs_rest", positive="Jazz").collect()] == [0.0, 1.0, 0.0]
+    assert [r["label"] for r in index_labels(df, "g", ["Rock", "Pop", "Jazz"]).collect()] == [1.0, 2.0, -1.0]
+
+
+def test_fixed_width_bad_field_policies(spark):
+    from tessera.sources.survey import parse_fixed_width
+
+    lines = spark.createDataFrame([("12 x",)], "line string")
+    layout = [("A", 1, 2), ("B", 3, 2)]
+    assert tuple(parse_fixed_width(lines, layout).first()) == (12.0, None)
+    assert tuple(parse_fixed_width(lines, layout, on_bad="zero").first()) == (12.0, 0.0)
+    with pytest.raises(Exception):
+        parse_fixed_width(lines, layout, on_bad="error").collect()
