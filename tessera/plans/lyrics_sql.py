@@ -83,3 +83,9 @@ h AS (
 )
 SELECT g.genre, h.keyword, g.songs, h.hits FROM g JOIN h ON g.genre = h.genre
 """
+
+LYRICS_QUARANTINE_SQL = """
+WITH songs1 AS (SELECT * FROM songs QUALIFY row_number() OVER (PARTITION BY "index" ORDER BY "index") = 1)
+SELECT *, 'malformed_genre' AS reason FROM songs1
+WHERE NOT coalesce(trim(genre) <> '' AND NOT regexp_matches(trim(genre), '^[0-9]'), false)
+"""

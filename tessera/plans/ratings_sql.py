@@ -47,3 +47,26 @@ per AS (SELECT item_id, count(*) AS ratings, avg(rating::DOUBLE) AS mean_rating
 ranked AS (SELECT *, row_number() OVER (ORDER BY ratings DESC, item_id) AS rank FROM per)
 SELECT rank::INT AS rank, item_id, ratings, mean_rating FROM ranked WHERE rank <= 10
 """
+
+RATINGS_QUARANTINE_SQL = r"""
+WITH hdr AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_full_match(trim(line), '[0-9]+:') THEN TRY_CAST(split_part(trim(line), ':', 1) AS BIGINT) END AS h
+  FROM rating_lines
+),
+filled AS (
+  SELECT *, last_value(h IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS item_id
+  FROM hdr
+),
+checked AS (
+  SELECT *, regexp_matches(trim(line), '^([0-9]+)\s*,\s*([0-9]+)\s*(,([^,]*))?$') AS shaped,
+         TRY_CAST(regexp_extract(trim(line), '^([0-9]+)\s*,\s*([0-9]+)\s*(,([^,]*))?$', 1) AS BIGINT) AS user_id,
+         TRY_CAST(regexp_extract(trim(line), '^([0-9]+)\s*,\s*([0-9]+)\s*(,([^,]*))?$', 2) AS INTEGER) AS rating
+  FROM filled
+)
+SELECT file_name, line_no, line,
+       CASE WHEN item_id IS NULL THEN 'before_first_header' ELSE 'malformed_line' END AS reason
+FROM checked
+WHERE h IS NULL AND (item_id IS NULL OR NOT (shaped AND user_id IS NOT NULL AND coalesce(rating BETWEEN 1 AND 5, false)))
+"""

@@ -297,6 +297,18 @@ def kmeans_cost_summary(assigned: DataFrame) -> DataFrame:
     ).withColumn("rms_distance", F.sqrt(F.col("cost") / F.col("points")))
 
 
+def county_kmeans_summary(
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 5), seed: int = 7
+) -> DataFrame:
+    """Per k: counties clustered, total k-means cost and sqrt(cost / n) on the standardised features."""
+    rows = []
+    for k in ks:
+        assigned, cost = cluster_counties(spark, data_dir, k, seed)
+        n = assigned.count()
+        rows.append((int(k), n, cost, (cost / n) ** 0.5 if n else None))
+    return spark.createDataFrame(rows, "k int, points bigint, cost double, rms_distance double")
+
+
 def county_cluster_profile(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 7) -> DataFrame:
     """Per cluster: size, mean and sample deviation of rate and share, and shares above 0.5 and 0.3."""
     assigned, _ = cluster_counties(spark, data_dir, k, seed)

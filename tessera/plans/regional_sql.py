@@ -187,3 +187,20 @@ SELECT state,
 FROM postal_codes WHERE county IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY 1, 2
 """
+
+LABOUR_QUARANTINE_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT series_id, year, period, value, footnote_codes FROM labour_series
+),
+num AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(value), {_NUM}) THEN CAST(trim(value) AS DOUBLE) END AS v FROM rows
+),
+conflicts AS (
+  SELECT series_id, year, period FROM num WHERE v IS NOT NULL
+  GROUP BY series_id, year, period HAVING count(DISTINCT v) > 1
+)
+SELECT n.series_id, n.year, n.period, n.value, n.footnote_codes,
+       CASE WHEN n.v IS NULL THEN 'not_a_number' ELSE 'conflicting_values' END AS reason
+FROM num n LEFT JOIN conflicts c ON n.series_id = c.series_id AND n.year = c.year AND n.period = c.period
+WHERE n.v IS NULL OR c.series_id IS NOT NULL
+"""

@@ -70,3 +70,14 @@ pairs AS (
 SELECT target, predictor, r FROM pairs WHERE r IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY target ORDER BY abs(r) DESC, pos) = 1
 """
+
+SURVEY_QUARANTINE_SQL = f"""
+WITH t AS (
+  SELECT line, {_field(13, 1)} AS genhlth, {_field(14, 2)} AS physhlth, {_field(16, 2)} AS menthlth, {_field(18, 2)} AS poorhlth
+  FROM survey_lines
+)
+SELECT line, 'invalid_target_code' AS reason FROM t
+WHERE NOT coalesce(genhlth < 6 AND (physhlth < 31 OR physhlth = 88) AND (menthlth < 31 OR menthlth = 88)
+                   AND (poorhlth < 31 OR poorhlth = 88), false)
+"""
+

@@ -26,9 +26,10 @@ from tessera.operators.stats import histogram
 from tessera.sources.observations import (
     clean_observations,
     latest_readings,
+    rejected_observations,
     valid_readings,
 )
-from tessera.sources.stations import parse_station_lines, station_catalogue
+from tessera.sources.stations import rejected_station_lines, station_catalogue
 from tessera.sources.tables import read_table
 
 HOT_STATION = "USW000A0001"
@@ -73,6 +74,16 @@ def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_observations(_obs(spark, data_dir))
 
 
+def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw readings rejected by validation, each with the first failing reason."""
+    return rejected_observations(_obs(spark, data_dir))
+
+
+def station_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct catalogue lines whose latitude or longitude is not a number."""
+    return rejected_station_lines(read_table(spark, data_dir, "station_lines"))
+
+
 def ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed station table: one row per id from lines with numeric coordinates."""
     return station_catalogue(read_table(spark, data_dir, "station_lines"), require_longitude=True)
@@ -173,17 +184,21 @@ def extreme_observation(
     state: str | None = None,
     year: int = 2017,
 ) -> DataFrame:
-    """The record reading of an element (optionally within one state) with its station name."""
+    """The record reading of an element (optionally within one state) with its station name.
+
+    The top reading is found first (a per-partition top-1, no full sort); only
+    that row is joined to the catalogue for the name. With a state, the readings
+    are first restricted to that state's catalogue stations by a semi-join.
+    """
     v = valid_readings(_obs(spark, data_dir), years=year, elements=[element])
     cat = _catalogue(spark, data_dir).select("station_id", "name", "state")
     if state is not None:
-        v = v.join(cat.filter(F.col("state") == state), "station_id")
-    else:
-        v = v.join(cat, "station_id", "left")
+        v = v.join(cat.filter(F.col("state") == state).select("station_id"), "station_id", "left_semi")
     best = v.orderBy(
         F.col("value").desc(), F.col("station_id").asc(), F.col("obs_date").asc(), F.col("obs_time").asc_nulls_first()
     ).limit(1)
-    return best.select("station_id", "name", "obs_date", (F.col("value") / 10.0).alias("value"))
+    named = best.join(cat.select("station_id", "name"), "station_id", "left")
+    return named.select("station_id", "name", "obs_date", (F.col("value") / 10.0).alias("value"))
 
 
 def largest_daily_range(spark: SparkSession, data_dir: str, k: int = 10, year: int = 2017) -> DataFrame:

@@ -252,3 +252,19 @@ SELECT station_id, year(d)::INT AS year, month(d)::INT AS month, avg(hi) AS mean
        avg(CASE WHEN hi IS NOT NULL AND rain >= 1 THEN hi END) AS wet_mean_high_c
 FROM daily GROUP BY 1, 2, 3
 """
+
+OBSERVATION_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN NOT (regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL) THEN 'bad_date'
+                 WHEN value IS NULL THEN 'null_value'
+                 WHEN value = -9999 THEN 'missing_value'
+                 WHEN q_flag IS NOT NULL THEN 'failed_quality_check' END AS reason
+  FROM observations
+) WHERE reason IS NOT NULL
+"""
+
+STATION_QUARANTINE_SQL = f"""
+WITH {STATION_CATALOGUE}
+SELECT line, CASE WHEN latitude IS NULL THEN 'bad_latitude' ELSE 'bad_longitude' END AS reason
+FROM parsed WHERE latitude IS NULL OR longitude IS NULL
+"""
