@@ -2,8 +2,12 @@
 
 Vertices are ``(id)`` rows and edges ``(src, dst[, weight])`` rows. The
 iterative jobs run one join-and-aggregate per round, read a single convergence
-number back to the driver, and cut the lineage with ``checkpoint()`` into the
-session's shared checkpoint folder so a lost executor never replays all rounds.
+number back to the driver, and cut the lineage by writing each round's state as
+a Parquet table under the session's shared checkpoint folder, so a lost
+executor never replays earlier rounds. Written tables are computed once (an
+eager ``checkpoint()`` of an uncached plan computes it twice) and carry file
+sizes, so Spark can broadcast a small label or rank table in the next round.
+Two slots are used in turn, so only the current and the previous state exist.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import work_dir
 
 
 class NotConvergedError(RuntimeError):
@@ -45,9 +49,17 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     ).select("e.src", "e.dst", "weight")
 
 
-def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+class _Stash:
+    """Parquet tables under one fresh folder of the checkpoint area, for one job run."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = work_dir(spark, name)
+
+    def keep(self, df: DataFrame, slot: str) -> DataFrame:
+        path = f"{self.base}/{slot}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def connected_components(
@@ -61,18 +73,19 @@ def connected_components(
     point is the component minimum. Isolated vertices keep their own id.
     Raises ``NotConvergedError`` rather than return unconverged labels.
     """
-    spark = vertices.sparkSession
+    stash = _Stash(vertices.sparkSession, "components")
     ids = vertices.select("id").distinct()
     edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     # both directions, plus a self-edge per vertex that carries its own label
-    edges = _cut(
+    edges = stash.keep(
         edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .union(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-        .distinct(),
-        spark,
+        .distinct()
+        .repartition("src"),
+        "edges",
     )
-    labels = _cut(ids.select("id", F.col("id").alias("label")), spark)
-    for _ in range(max_rounds):
+    labels = stash.keep(ids.select("id", F.col("id").alias("label")), "labels-init")
+    for i in range(max_rounds):
         prop = (
             edges.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy("dst")
@@ -86,7 +99,7 @@ def connected_components(
         jumped = prop.join(hop, prop["nl"] == hop["lid"], "left").select(
             "id", F.least("nl", F.coalesce("ll", "nl")).alias("label"), "old"
         )
-        new = _cut(jumped.withColumn("changed", F.col("label") != F.col("old")), spark)
+        new = stash.keep(jumped.withColumn("changed", F.col("label") != F.col("old")), f"labels-{i % 2}")
         changed = new.filter("changed").limit(1).count()
         labels = new.select("id", "label")
         if changed == 0:
@@ -101,7 +114,6 @@ def pagerank(
     tol: float = 1e-5,
     max_rounds: int = 500,
     check_every: int = 4,
-    checkpoint_every: int = 12,
 ) -> DataFrame:
     """Weighted PageRank, scaled so the ranks sum to the number of vertices.
 
@@ -109,25 +121,25 @@ def pagerank(
     with W(u) the total out-weight of u, until no rank moves by more than ``tol``;
     a vertex without in-edges keeps ``reset``. Edges are normalised once and
     checkpointed. Each round is one job: a join on ``src``, an aggregation on
-    ``dst``. Every ``check_every`` rounds the ranks are materialised (cached, or
-    checkpointed every ``checkpoint_every`` rounds to cut the lineage) and the
-    largest change of the last round is read back; stopping a few rounds past
-    the first converged round only moves the ranks closer to the fixed point.
+    ``dst``. Every ``check_every`` rounds the ranks are written (cutting the
+    lineage) and the largest change of the last round is read back; stopping a
+    few rounds past the first converged round only moves the ranks closer to the
+    fixed point.
     """
-    spark = vertices.sparkSession
+    stash = _Stash(vertices.sparkSession, "pagerank")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     ids = vertices.select("id").distinct()
     # every vertex also gets a marker edge to itself (p = 0) that carries its
     # current rank into its own group, so one join per round yields both the
     # incoming sum and the old rank, and the plan references the ranks once
-    norm = _cut(
+    norm = stash.keep(
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"), F.lit(False).alias("own"))
-        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))),
-        spark,
+        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own")))
+        .repartition("src"),
+        "edges",
     )
-    ranks = _cut(ids.select("id", F.lit(1.0).alias("rank")), spark)
-    previous = None
+    ranks = stash.keep(ids.select("id", F.lit(1.0).alias("rank")), "ranks-init")
     for i in range(1, max_rounds + 1):
         grouped = (
             norm.join(ranks.withColumnRenamed("id", "src"), "src")
@@ -144,11 +156,8 @@ def pagerank(
         if i % check_every != 0 and i < max_rounds:
             ranks = stepped.select("id", "rank")
             continue
-        stepped = _cut(stepped, spark) if i % checkpoint_every == 0 else stepped.cache()
+        stepped = stash.keep(stepped, f"ranks-{(i // check_every) % 2}")
         delta = stepped.agg(F.max("delta").alias("d")).first()["d"]
-        if previous is not None:
-            previous.unpersist()
-        previous = stepped
         ranks = stepped.select("id", "rank")
         if delta is None or delta <= tol:
             total = ranks.agg(F.sum("rank").alias("t"), F.count("*").alias("n")).first()
