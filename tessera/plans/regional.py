@@ -31,7 +31,7 @@ from tessera.sources.labour import (
     typed_series,
     usable_rows,
 )
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_with_quarantine
 
 COUNTY_SUFFIXES = (" County", " Parish", " Borough")
 
@@ -420,3 +420,10 @@ def county_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.groupBy("state", strip_suffixes("county", COUNTY_SUFFIXES).alias("county")).agg(
         F.count("*").alias("codes"), F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
     )
+
+
+def write_labour_series(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Writes the typed series table (partitioned by measure) and its quarantine."""
+    return write_with_quarantine(
+        ingest_labour_series(spark, data_dir), labour_quarantine(spark, data_dir), out_dir, "series", ["measure"]
+    )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tessera.operators.models import area_under_roc, assemble, best_kmeans, class_report, hash_split, standardize
 from tessera.operators.stats import correlation_matrix, correlation_pairs, describe_columns
 from tessera.sources.survey import PREDICTORS, TARGETS, rejected_survey, valid_survey
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_table, write_with_quarantine
 
 
 def _lines(spark, data_dir):
@@ -224,3 +224,19 @@ def neural_health_classifier(
     )
     pred = mlp.fit(ztrain).transform(ztest)
     return class_report(pred, label=label)
+
+
+def write_survey(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Writes the typed survey table and the quarantine of records failing the validity rules."""
+    return write_with_quarantine(ingest_survey(spark, data_dir), survey_quarantine(spark, data_dir), out_dir, "survey")
+
+
+def write_fitted_values(spark: SparkSession, data_dir: str, out_path: str, target: str = "physhlth") -> str:
+    """Writes the regression's fitted value for every record it used."""
+    return write_table(survey_fitted_values(spark, data_dir, target), out_path)
+
+
+def write_cluster_assignments(spark: SparkSession, data_dir: str, out_path: str, k: int = 2, seed: int = 11) -> str:
+    """Writes each complete record's k-means cluster on row-normalised predictors."""
+    assigned, _ = survey_cluster_assignments(spark, data_dir, k, seed)
+    return write_table(assigned, out_path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.graph import both_directions, connected_components, cooccurrence_pairs, pagerank
 from tessera.operators.relational import top_k
 from tessera.sources.citations import citation_topics
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_table
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,8 @@ def top_ranked_topics(spark: SparkSession, data_dir: str, k: int = 10, ascending
     top = top_k(ranks, order, k, rank_col="rank_no")
     names = _topics(spark, data_dir).groupBy("ui").agg(F.min("name").alias("name"))
     return top.join(names, "ui", "left").select("rank_no", "ui", "name", "rank")
+
+
+def write_citation_topics(spark: SparkSession, data_dir: str, out_path: str) -> str:
+    """Writes the (pmid, descriptor) topic table."""
+    return write_table(ingest_citation_topics(spark, data_dir), out_path)

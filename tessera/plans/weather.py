@@ -30,7 +30,7 @@ from tessera.sources.observations import (
     valid_readings,
 )
 from tessera.sources.stations import rejected_station_lines, station_catalogue
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_with_quarantine
 
 HOT_STATION = "USW000A0001"
 BAND_EDGES = (35.0, 42.0)
@@ -405,3 +405,8 @@ def monthly_station_climate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hi DESC)").alias("median_high_c"),
         F.avg(wet).alias("wet_mean_high_c"),
     )
+
+
+def write_stations(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Writes the typed station table and the quarantine of unparsable lines."""
+    return write_with_quarantine(ingest_stations(spark, data_dir), station_quarantine(spark, data_dir), out_dir, "stations")
