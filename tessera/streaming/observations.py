@@ -13,9 +13,13 @@ delay. Two streaming queries read them:
   sink (exactly-once through the sink's own log).
 
 No watermark is set: late rows of any age must still be applied, so the state
-keeps one row per reading key. For large tables use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
-disk and snapshots it to the checkpoint folder.
+keeps one row per reading key. Spark spreads that state over
+``spark.sql.shuffle.partitions`` stores (fixed when the checkpoint is first
+created). For large tables configure the session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` =
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``,
+with changelog checkpointing), which keeps state on executor disks instead of
+the JVM heap; for small state the default in-memory store is faster.
 
 The current table is the change table reduced per key with the same rule,
 which is independent of batch boundaries, arrival order and restarts.
