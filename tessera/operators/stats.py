@@ -120,13 +120,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     schema = "a string, b string, r double"
     complete = df.select(*cols).dropna()
-    spread = complete.agg(
-        F.count("*").alias("_n"), *[(F.max(c) > F.min(c)).alias(c) for c in cols]
-    ).first()
-    if not spread["_n"]:
-        return spark.createDataFrame([], schema)
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
-    m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    # the correlation makes several passes; keep the assembled vectors for them
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v", *cols).cache()
+    try:
+        spread = vec.agg(F.count("*").alias("_n"), *[(F.max(c) > F.min(c)).alias(c) for c in cols]).first()
+        if not spread["_n"]:
+            return spark.createDataFrame([], schema)
+        m = Correlation.corr(vec.select("_v"), "_v", "pearson").head()[0].toArray()
+    finally:
+        vec.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -262,7 +262,7 @@ def cluster_counties(
     Returns (assigned DataFrame, total cost). Counties number in the thousands,
     so the feature table is cached for the repeated fits.
     """
-    feats = _county_table(spark, data_dir, year).dropna(subset=FEATURES)
+    feats = _county_table(spark, data_dir, year).dropna(subset=FEATURES).cache()
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
     z = feats.withColumns(
         {
