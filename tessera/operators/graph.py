@@ -74,8 +74,8 @@ def connected_components(
     Raises ``NotConvergedError`` rather than return unconverged labels.
     """
     stash = _Stash(vertices.sparkSession, "components")
-    ids = vertices.select("id").distinct()
-    edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    ids = stash.keep(vertices.select("id").distinct(), "vertices")
+    edges = stash.keep(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")), "input-pairs")
     # both directions, plus a self-edge per vertex that carries its own label
     edges = stash.keep(
         edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -127,8 +127,10 @@ def pagerank(
     fixed point.
     """
     stash = _Stash(vertices.sparkSession, "pagerank")
+    # inputs are written once, so their (possibly costly) plans run once
+    ids = stash.keep(vertices.select("id").distinct(), "vertices")
+    edges = stash.keep(edges.select("src", "dst", "weight"), "input-edges")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    ids = vertices.select("id").distinct()
     # every vertex also gets a marker edge to itself (p = 0) that carries its
     # current rank into its own group, so one join per round yields both the
     # incoming sum and the old rank, and the plan references the ranks once
