@@ -32,17 +32,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder would be lost with its executor, so a missing setting
     is an error there.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a context handle (remote clients)
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
-        return sc.getCheckpointDir()
+        if sc is not None:
+            sc.setCheckpointDir(configured)
+            return sc.getCheckpointDir() or configured
+        return configured
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        if sc is not None:
+            sc.setCheckpointDir(folder)
+            return sc.getCheckpointDir() or folder
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
     )
