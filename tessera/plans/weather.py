@@ -8,9 +8,9 @@ readings, re-deliveries of one reading collapse to the latest ``loaded_at``
 delivery takes part.
 
 Scale notes: year and element filters are written on raw columns so Parquet
-skips row groups; daily and per-station figures are partial aggregations (the
-hot station that holds a tenth of all rows collapses map-side); the catalogue
-side of joins is small and is broadcast only when Spark's size estimate allows.
+skips row groups; daily and per-station figures are partial aggregations (a
+station that reports many times a day collapses map-side); the catalogue side
+of joins is broadcast only when Spark's size estimate allows.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from tessera.sources.observations import (
 from tessera.sources.stations import rejected_station_lines, station_catalogue
 from tessera.sources.tables import read_table, write_with_quarantine
 
-HOT_STATION = "USW000A0001"
+DEFAULT_SERIES_STATIONS = ("USW000A0001",)
 BAND_EDGES = (35.0, 42.0)
 
 
@@ -147,7 +147,7 @@ def pair_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_day_series(
     spark: SparkSession,
     data_dir: str,
-    station_ids: Sequence[str] = (HOT_STATION,),
+    station_ids: Sequence[str] = DEFAULT_SERIES_STATIONS,
     element: str = "TMAX",
     year: int = 2017,
 ) -> DataFrame:

@@ -19,20 +19,27 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def read_rating_files(spark: SparkSession, paths) -> DataFrame:
-    """Reads text files into (file_name, line_no, line).
+    """Reads text files into (file_name, line_no, line) with 1-based line numbers per file.
 
-    Line numbers come from one global ordering of the text scan
-    (``monotonically_increasing_id`` grows with file and position), ranked per
-    file with a window over that id only. Prefer inputs that already carry line
-    numbers; this reader is for small raw drops.
+    A split reads its part of a file in order, so line ids
+    (``monotonically_increasing_id``) are consecutive within a (file, split).
+    Each line's number is its offset in the split plus the lines of the file's
+    earlier splits, taken from a small per-split table; no task ever holds a
+    whole file.
     """
     df = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("pos")
-    return df.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = df.groupBy("file_path", "block").agg(F.min("pos").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = df.join(splits, ["file_path", "block"])
+    line_no = (F.col("before") + F.col("pos") - F.col("first") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def assign_items(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:

@@ -127,6 +127,20 @@ def test_rating_text_files_round_trip(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(line for f, _, line in rows if f == name) + "\n")
     back = read_rating_files(spark, str(tmp_path))
     assert ordered(back.collect()) == ordered(rows)
+    # many small splits per file give the same numbering
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        split = read_rating_files(spark, str(tmp_path))
+        blocks = spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count()
+        assert blocks > 2
+        assert ordered(split.collect()) == ordered(rows)
+        assert ordered(parse_ratings(split, chunk_lines=2).collect()) == ordered(parse_ratings(back).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
 
 
 def test_citations_xml_file_and_column_agree(spark, tmp_path):
