@@ -134,16 +134,13 @@ def write_observations(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Writes the clean table (partitioned by year) and the quarantine.
 
     Both writes overwrite their target, so a rerun after a stop yields the same
-    tables. Returns the two paths.
+    tables. Rows are rebalanced on the year before writing, so AQE splits a
+    large year over several tasks instead of one. Returns the two paths.
     """
     clean_path = f"{out_dir.rstrip('/')}/readings"
     reject_path = f"{out_dir.rstrip('/')}/rejected"
     clean = clean_observations(raw).withColumn("year", F.year("obs_date"))
-    (
-        clean.repartition("year")
-        .write.mode("overwrite")
-        .partitionBy("year")
-        .parquet(clean_path)
-    )
+    # rebalance, not repartition: a year's rows go to several well-sized tasks
+    clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(clean_path)
     rejected_observations(raw).write.mode("overwrite").parquet(reject_path)
     return {"readings": clean_path, "rejected": reject_path}

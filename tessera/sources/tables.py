@@ -15,11 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> str:
     """Writes ``df`` as Parquet, replacing what was there, so a rerun after a failure gives the same table.
 
-    With ``partition_by``, rows are shuffled by those columns first so each
-    partition folder gets a few large files rather than one file per task.
+    With ``partition_by``, the rows are rebalanced on those columns first: AQE
+    groups rows of one partition value together but splits a large value into
+    several tasks of the advisory size (and merges small ones), so each folder
+    gets a few well-sized files and no single task writes a whole year or genre.
     """
     if partition_by:
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     return path
