@@ -130,7 +130,12 @@ def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, s
     norm = normalize_survey_rows(spark, data_dir)
     data = assemble(norm, [f"{p}_n" for p in PREDICTORS]).select("seqno", "features").cache()
     model, cost = best_kmeans(data, "features", k, seed, runs=runs)
-    return model.transform(data).select("seqno", F.col("prediction").alias("cluster")), cost
+    assigned = model.transform(data).select("seqno", F.col("prediction").alias("cluster"))
+    # the result is kept (and read by callers) instead of the fitted input
+    assigned = assigned.cache()
+    assigned.count()
+    data.unpersist()
+    return assigned, cost
 
 
 def survey_kmeans(
@@ -142,6 +147,7 @@ def survey_kmeans(
         assigned, cost = survey_cluster_assignments(spark, data_dir, k, seed, runs)
         n = assigned.count()
         rows.append((int(k), n, cost, (cost / n) ** 0.5 if n else None))
+        assigned.unpersist()
     return spark.createDataFrame(rows, "k int, points bigint, cost double, rms_distance double")
 
 
@@ -218,12 +224,17 @@ def neural_health_classifier(
     data = _labelled(spark, data_dir)
     label = "binary" if classes == 2 else "multi"
     train, test = hash_split(data, "seqno", seed, train_fraction)
-    ztrain, ztest = _standardise(train.cache(), test.cache(), PREDICTORS)
-    mlp = MultilayerPerceptronClassifier(
-        layers=[len(PREDICTORS), *hidden, classes], seed=seed, maxIter=300, labelCol=label
-    )
-    pred = mlp.fit(ztrain).transform(ztest)
-    return class_report(pred, label=label)
+    train, test = train.cache(), test.cache()
+    try:
+        ztrain, ztest = _standardise(train, test, PREDICTORS)
+        mlp = MultilayerPerceptronClassifier(
+            layers=[len(PREDICTORS), *hidden, classes], seed=seed, maxIter=300, labelCol=label
+        )
+        pred = mlp.fit(ztrain).transform(ztest)
+        return class_report(pred, label=label)
+    finally:
+        train.unpersist()
+        test.unpersist()
 
 
 def write_survey(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
