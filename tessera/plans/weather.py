@@ -195,7 +195,7 @@ def extreme_observation(
     if state is not None:
         v = v.join(cat.filter(F.col("state") == state).select("station_id"), "station_id", "left_semi")
     best = v.orderBy(
-        F.col("value").desc(), F.col("station_id").asc(), F.col("obs_date").asc(), F.col("obs_time").asc_nulls_first()
+        F.col("value").desc(), F.col("station_id").asc(), F.col("obs_date").asc(), F.col("obs_time").asc_nulls_last()
     ).limit(1)
     named = best.join(cat.select("station_id", "name"), "station_id", "left")
     return named.select("station_id", "name", "obs_date", (F.col("value") / 10.0).alias("value"))

@@ -117,7 +117,7 @@ WITH {VALID_READINGS}, {STATION_CATALOGUE}
 SELECT v.station_id, c.name, v.d AS obs_date, v.value::DOUBLE / 10 AS value
 FROM valid v LEFT JOIN cat c ON v.station_id = c.station_id
 WHERE v.element = 'TMAX' AND year(v.d) = 2017
-ORDER BY v.value DESC, v.station_id, v.d, v.obs_time NULLS FIRST
+ORDER BY v.value DESC, v.station_id, v.d, v.obs_time NULLS LAST
 LIMIT 1
 """
 
