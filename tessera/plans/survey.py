@@ -190,7 +190,7 @@ def compare_health_classifiers(
         ("gradient_boosted_trees", "binary", lambda: GBTClassifier(seed=seed), False),
         ("linear_svm", "binary", lambda: LinearSVC(maxIter=100), True),
         ("one_vs_rest", "multiclass", lambda: OneVsRest(classifier=GBTClassifier(seed=seed, maxIter=10), parallelism=5), False),
-        ("neural_network", "binary", lambda: MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 2], seed=seed, maxIter=200), True),
+        ("neural_network", "binary", lambda: MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 2], seed=seed, maxIter=100), True),
         ("naive_bayes", "binary", lambda: NaiveBayes(modelType="multinomial", smoothing=1.0), False),
         ("naive_bayes", "multiclass", lambda: NaiveBayes(modelType="multinomial", smoothing=1.0), False),
     ]
@@ -219,8 +219,13 @@ def neural_health_classifier(
     train_fraction: float = 0.8,
     seed: int = 42,
     hidden: Sequence[int] = (3, 3),
+    max_iter: int = 100,
 ) -> DataFrame:
-    """Feed-forward network on standardised predictors; per-class and averaged precision, recall, F1."""
+    """Feed-forward network on standardised predictors; per-class and averaged precision, recall, F1.
+
+    L-BFGS runs one Spark job per iteration; 100 iterations reach the held-out
+    accuracy of longer runs on these predictors.
+    """
     data = _labelled(spark, data_dir)
     label = "binary" if classes == 2 else "multi"
     train, test = hash_split(data, "seqno", seed, train_fraction)
@@ -228,7 +233,7 @@ def neural_health_classifier(
     try:
         ztrain, ztest = _standardise(train, test, PREDICTORS)
         mlp = MultilayerPerceptronClassifier(
-            layers=[len(PREDICTORS), *hidden, classes], seed=seed, maxIter=300, labelCol=label
+            layers=[len(PREDICTORS), *hidden, classes], seed=seed, maxIter=max_iter, labelCol=label
         )
         pred = mlp.fit(ztrain).transform(ztest)
         return class_report(pred, label=label)
