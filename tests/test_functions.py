@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_yyyymmdd, parse_decimal, pearson, strip_suffixes
 from tessera.functions.text import mean_token_length, modal_token, tokenize
