@@ -28,11 +28,12 @@ def read_station_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def parse_station_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line split into typed fields (nulls where unparsable)."""
+def parse_station_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Lines split into typed fields (nulls where unparsable); repeated lines once unless ``distinct`` is off."""
     f = {name: fixed_field("line", start, length) for name, start, length in STATION_LAYOUT}
     elev = parse_decimal(f["elevation"])
-    return lines.select("line").distinct().select(
+    source = lines.select("line").distinct() if distinct else lines.select("line")
+    return source.select(
         "line",
         f["station_id"].alias("station_id"),
         parse_decimal(f["latitude"]).alias("latitude"),
@@ -49,7 +50,8 @@ def station_catalogue(lines: DataFrame, require_longitude: bool = False) -> Data
     Lines with a non-numeric latitude (and, when asked, longitude) are left out;
     of several accepted lines for one id, the smallest line wins.
     """
-    parsed = parse_station_lines(lines).filter(F.col("latitude").isNotNull())
+    # the smallest line per id ignores repeated lines anyway: one aggregation, no separate distinct
+    parsed = parse_station_lines(lines, distinct=False).filter(F.col("latitude").isNotNull())
     if require_longitude:
         parsed = parsed.filter(F.col("longitude").isNotNull())
     cols = ["station_id", "latitude", "longitude", "elevation", "state", "name"]
