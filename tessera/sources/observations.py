@@ -94,17 +94,19 @@ def valid_readings(
     return df.withColumn("obs_date", F.to_date(F.col("obs_date"), "yyyyMMdd"))
 
 
-def latest_readings(valid: DataFrame, key: list[str] | None = None) -> DataFrame:
+def latest_readings(valid: DataFrame, key: list[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per reading key: latest ``loaded_at``, then larger value.
 
     A null obs_time is one key value (grouping treats nulls as equal). Reading
     keys are nearly all distinct (repeats are rare), so a map-side partial
     aggregation would sort every row only to shrink it a little; the rows are
     hash-partitioned by key first and sorted once after the shuffle. No key is
-    hot: a busy station spreads over its days, elements and times.
+    hot: a busy station spreads over its days, elements and times. Only
+    ``loaded_at``, ``value`` and the ``carry`` columns are kept, so reports that
+    need just the value read no other column.
     """
     key = key or READING_KEY
-    carried = [c for c in ("loaded_at", "value", "m_flag", "s_flag") if c in valid.columns]
+    carried = ["loaded_at", "value", *carry]
     win = F.max(F.struct(*[F.col(c) for c in carried])).alias("w")
     spread = valid.repartition(*[F.col(k) for k in key])
     return spread.groupBy(*key).agg(win).select(*key, *[F.col("w")[c].alias(c) for c in carried])
@@ -112,7 +114,7 @@ def latest_readings(valid: DataFrame, key: list[str] | None = None) -> DataFrame
 
 def clean_observations(raw: DataFrame) -> DataFrame:
     """The clean readings table: valid, one row per reading key."""
-    latest = latest_readings(valid_readings(raw))
+    latest = latest_readings(valid_readings(raw), carry=("m_flag", "s_flag"))
     return latest.select(
         "station_id",
         "obs_date",
