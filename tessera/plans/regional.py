@@ -279,7 +279,11 @@ def cluster_counties(
     remap = None
     for old, new in mapping.items():
         remap = F.when(F.col("prediction") == old, F.lit(new)) if remap is None else remap.when(F.col("prediction") == old, F.lit(new))
-    assigned = pred.withColumn("cluster", remap.cast("int")).drop("features", "prediction")
+    assigned = pred.withColumn("cluster", remap.cast("int")).drop("features", "prediction").cache()
+    assigned.count()
+    # keep only the (small) result; the inputs of the fits are released
+    z.unpersist()
+    feats.unpersist()
     return assigned, cost
 
 
@@ -300,12 +304,20 @@ def kmeans_cost_summary(assigned: DataFrame) -> DataFrame:
 def county_kmeans_summary(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 5), seed: int = 7
 ) -> DataFrame:
-    """Per k: counties clustered, total k-means cost and sqrt(cost / n) on the standardised features."""
-    rows = []
-    for k in ks:
+    """Per k: counties clustered, total k-means cost and sqrt(cost / n) on the standardised features.
+
+    The clusterings for different k are independent jobs and run concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(k):
         assigned, cost = cluster_counties(spark, data_dir, k, seed)
         n = assigned.count()
-        rows.append((int(k), n, cost, (cost / n) ** 0.5 if n else None))
+        assigned.unpersist()
+        return (int(k), n, cost, (cost / n) ** 0.5 if n else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        rows = list(pool.map(one, ks))
     return spark.createDataFrame(rows, "k int, points bigint, cost double, rms_distance double")
 
 
