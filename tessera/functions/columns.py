@@ -70,3 +70,12 @@ def strip_suffixes(text: str | Column, suffixes: Sequence[str]) -> Column:
         cut = t.substr(F.lit(1), F.length(t) - F.lit(len(s)))
         out = F.when(t.endswith(s), cut).otherwise(out)
     return F.trim(out)
+
+
+def as_list(values) -> list:
+    """A parameter that may be one value or several, as a list (a string is one value)."""
+    if values is None:
+        return []
+    if isinstance(values, (str, bytes, int, float)):
+        return [values]
+    return list(values)

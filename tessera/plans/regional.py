@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import pearson, safe_ratio, strip_suffixes
+from tessera.functions.columns import as_list, pearson, safe_ratio, strip_suffixes
 from tessera.operators.models import best_kmeans, squared_distance_to_centre
 from tessera.operators.relational import containment_join, top_k, unique_key_join
 from tessera.operators.stats import bin_index
@@ -159,10 +159,10 @@ def rate_histogram_grid(
     All histograms come from one aggregation keyed by (period, type, bin).
     """
     rows = usable_rows(_series(spark, data_dir)).filter(
-        (F.col("measure") == RATE) & (F.col("year") == year) & F.col("period").isin(list(periods))
+        (F.col("measure") == RATE) & (F.col("year") == year) & F.col("period").isin(as_list(periods))
     )
     typed = rows.join(
-        _areas(spark, data_dir).filter(F.col("area_type_code").isin(list(area_types))).select(
+        _areas(spark, data_dir).filter(F.col("area_type_code").isin(as_list(area_types))).select(
             "area_code", "area_type_code"
         ),
         "area_code",
@@ -316,6 +316,7 @@ def county_kmeans_summary(
         assigned.unpersist()
         return (int(k), n, cost, (cost / n) ** 0.5 if n else None)
 
+    ks = as_list(ks)
     with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
         rows = list(pool.map(one, ks))
     return spark.createDataFrame(rows, "k int, points bigint, cost double, rms_distance double")

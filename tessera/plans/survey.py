@@ -28,6 +28,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import as_list
 from tessera.operators.models import area_under_roc, assemble, best_kmeans, class_report, hash_split, standardize
 from tessera.operators.stats import correlation_matrix, correlation_pairs, describe_columns
 from tessera.sources.survey import PREDICTORS, TARGETS, rejected_survey, valid_survey
@@ -143,7 +144,7 @@ def survey_kmeans(
 ) -> DataFrame:
     """Per k: points, k-means cost on row-normalised predictors, and sqrt(cost / points)."""
     rows = []
-    for k in ks:
+    for k in as_list(ks):
         assigned, cost = survey_cluster_assignments(spark, data_dir, k, seed, runs)
         n = assigned.count()
         rows.append((int(k), n, cost, (cost / n) ** 0.5 if n else None))
@@ -233,7 +234,7 @@ def neural_health_classifier(
     try:
         ztrain, ztest = _standardise(train, test, PREDICTORS)
         mlp = MultilayerPerceptronClassifier(
-            layers=[len(PREDICTORS), *hidden, classes], seed=seed, maxIter=max_iter, labelCol=label
+            layers=[len(PREDICTORS), *as_list(hidden), classes], seed=seed, maxIter=max_iter, labelCol=label
         )
         pred = mlp.fit(ztrain).transform(ztest)
         return class_report(pred, label=label)

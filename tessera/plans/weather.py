@@ -20,7 +20,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import pearson
+from tessera.functions.columns import as_list, pearson
 from tessera.operators.relational import top_k
 from tessera.operators.stats import histogram
 from tessera.sources.observations import (
@@ -153,7 +153,7 @@ def station_day_series(
 ) -> DataFrame:
     """Daily series of one element for chosen stations, with true calendar parts."""
     v = valid_readings(_obs(spark, data_dir), years=year, elements=[element]).filter(
-        F.col("station_id").isin(list(station_ids))
+        F.col("station_id").isin(as_list(station_ids))
     )
     d = _daily(v, {"v": F.max("value")})
     return d.select(
@@ -311,9 +311,10 @@ DEFAULT_PANEL_YEARS = (1900, 1930, 1960, 1990, 2016)
 
 
 def _present_in_all(df: DataFrame, key: str, period: str, periods: Sequence[int]) -> DataFrame:
+    periods = as_list(periods)
     n = len(set(periods))
     return (
-        df.filter(F.col(period).isin(list(periods)))
+        df.filter(F.col(period).isin(as_list(periods)))
         .select(key, period)
         .distinct()
         .groupBy(key)
@@ -345,6 +346,7 @@ def stations_in_all_years(
     v = valid_readings(_obs(spark, data_dir), years=years, elements=["TMAX", "TMIN"]).withColumn(
         "year", F.year("obs_date")
     )
+    years = as_list(years)
     n = len(set(years))
     per = v.groupBy("station_id").agg(
         F.count("*").alias("readings"), F.count_distinct("year").alias("_years")

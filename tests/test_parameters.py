@@ -58,3 +58,13 @@ def test_model_parameters(spark, sf):
     assert {r["cluster"] for r in five_clusters.collect()} <= set(range(5))
     two = lyrics.genre_classifier(spark, sf, targets=("Rock", "Pop"))
     assert [r["genre"] for r in two.collect()] == ["Rock", "Pop"]
+
+
+def test_single_values_for_list_parameters(spark, sf):
+    one = weather.station_day_series(spark, sf, station_ids="USW000A0001")
+    assert one.select("station_id").distinct().count() <= 1
+    assert weather.stations_in_all_years(spark, sf, years=2017).count() > 0
+    totals = lyrics.keyword_totals_by_genre(spark, sf, keywords="love")
+    assert {r["keyword"] for r in totals.collect()} == {"love"}
+    assert [r["genre"] for r in lyrics.genre_classifier(spark, sf, targets="Rock").collect()] == ["Rock"]
+    assert [r["k"] for r in survey.survey_kmeans(spark, sf, ks=3).collect()] == [3]
