@@ -62,48 +62,55 @@ class _Stash:
         return self.spark.read.parquet(path)
 
 
+def _normalised(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (hi, lo) with hi > lo, once each, without self-loops."""
+    e = edges.select(F.greatest("x", "y").alias("hi"), F.least("x", "y").alias("lo"))
+    return e.filter(F.col("hi") != F.col("lo")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Each vertex links its larger neighbours to the smallest vertex of its closed neighbourhood."""
+    nbrs = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    low = nbrs.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    out = nbrs.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
+    return _normalised(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Each vertex links itself and its smaller neighbours to the smallest of them."""
+    low = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    linked = e.join(low, e["hi"] == low["u"]).select(F.col("lo").alias("x"), F.col("m").alias("y"))
+    centres = low.select(F.col("u").alias("x"), F.col("m").alias("y"))
+    return _normalised(linked.union(centres))
+
+
 def connected_components(
     vertices: DataFrame, pairs: DataFrame, max_rounds: int = 64
 ) -> DataFrame:
     """Labels each vertex with the smallest id of its component.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Labels only decrease and are ids within the component, so the fixed
-    point is the component minimum. Isolated vertices keep their own id.
-    Raises ``NotConvergedError`` rather than return unconverged labels.
+    Alternates the large-star and small-star steps of Kiveris et al.
+    (*Connected Components in MapReduce and Beyond*, SoCC 2014): both keep the
+    components of the edge graph and shrink their depth, reaching a forest of
+    stars around each component's smallest vertex in O(log^2 n) rounds, so long
+    chains need few rounds. Each step is one aggregation and one join; the edge
+    set is written after every step. Converged when every edge (hi, lo) has a
+    single lo per hi and no lo is itself a hi; then a vertex's label is its
+    star centre. Vertices without edges keep their own id. Raises
+    ``NotConvergedError`` rather than return unconverged labels.
     """
     stash = _Stash(vertices.sparkSession, "components")
     ids = stash.keep(vertices.select("id").distinct(), "vertices")
-    edges = stash.keep(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")), "input-pairs")
-    # both directions, plus a self-edge per vertex that carries its own label
-    edges = stash.keep(
-        edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .union(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-        .distinct()
-        .repartition("src"),
-        "edges",
-    )
-    labels = stash.keep(ids.select("id", F.col("id").alias("label")), "labels-init")
+    edges = stash.keep(_normalised(pairs.select(F.col("a").alias("x"), F.col("b").alias("y"))), "edges-init")
     for i in range(max_rounds):
-        prop = (
-            edges.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst")
-            .agg(
-                F.min("label").alias("nl"),
-                F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"),
-            )
-            .withColumnRenamed("dst", "id")
-        )
-        hop = prop.select(F.col("id").alias("lid"), F.col("nl").alias("ll"))
-        jumped = prop.join(hop, prop["nl"] == hop["lid"], "left").select(
-            "id", F.least("nl", F.coalesce("ll", "nl")).alias("label"), "old"
-        )
-        new = stash.keep(jumped.withColumn("changed", F.col("label") != F.col("old")), f"labels-{i % 2}")
-        changed = new.filter("changed").limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
+        edges = stash.keep(_large_star(edges), f"large-{i % 2}")
+        edges = stash.keep(_small_star(edges), f"small-{i % 2}")
+        forked = edges.groupBy("hi").count().filter(F.col("count") > 1).limit(1).count()
+        nested = edges.select(F.col("lo").alias("hi")).join(edges.select("hi"), "hi", "left_semi").limit(1).count()
+        if forked == 0 and nested == 0:
+            centre = edges.select(F.col("hi").alias("id"), F.col("lo").alias("c"))
+            labelled = ids.join(centre, "id", "left").select("id", F.coalesce("c", "id").alias("component"))
+            return labelled
     raise NotConvergedError(f"connected components did not converge in {max_rounds} rounds")
 
 

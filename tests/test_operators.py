@@ -145,3 +145,14 @@ def test_class_report(spark):
     assert abs(rep["1"]["precision"] - 2 / 3) < 1e-12 and abs(rep["1"]["recall"] - 0.5) < 1e-12
     assert abs(rep["weighted"]["accuracy"] - 5 / 8) < 1e-12
     assert abs(rep["macro"]["f1"] - (rep["0"]["f1"] + rep["1"]["f1"]) / 2) < 1e-12
+
+
+def test_connected_components_few_rounds_on_a_long_chain(spark):
+    rng = random.Random(2)
+    ids = [f"v{i:05d}" for i in range(1000)]
+    order = ids[:]
+    rng.shuffle(order)
+    vdf = spark.createDataFrame([(v,) for v in ids], "id string")
+    pdf = spark.createDataFrame([(order[i], order[i + 1]) for i in range(999)], "a string, b string")
+    got = connected_components(vdf, pdf, max_rounds=20).collect()
+    assert {r["component"] for r in got} == {"v00000"} and len(got) == 1000
