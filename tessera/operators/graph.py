@@ -1,13 +1,14 @@
 """Graph jobs on DataFrames: co-occurrence edges, connected components, PageRank.
 
 Vertices are ``(id)`` rows and edges ``(src, dst[, weight])`` rows. The
-iterative jobs run one join-and-aggregate per round, read a single convergence
-number back to the driver, and cut the lineage by writing each round's state as
+iterative jobs run a few joins and aggregations per round, read a single
+convergence number back to the driver, and cut the lineage by writing each round's state as
 a Parquet table under the session's shared checkpoint folder, so a lost
 executor never replays earlier rounds. Written tables are computed once (an
 eager ``checkpoint()`` of an uncached plan computes it twice) and carry file
 sizes, so Spark can broadcast a small label or rank table in the next round.
-Two slots are used in turn, so only the current and the previous state exist.
+Each kind of state uses two slots in turn, so only the current and the
+previous state exist on disk.
 """
 
 from __future__ import annotations
