@@ -45,14 +45,21 @@ def cooccurrence_edges(spark: SparkSession, data_dir: str, major_only: bool = Fa
 
 
 def major_topic_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertices, distinct directed edges and total edge weight of the major-topic graph."""
-    t = _topics(spark, data_dir)
-    baskets = _baskets(t, True)
+    """Vertices, distinct directed edges and total edge weight of the major-topic graph.
+
+    Both counts are one-row aggregates stacked into two rows and folded into
+    one, so the report is a single plan with no round trip to the driver.
+    """
+    baskets = _baskets(_topics(spark, data_dir), True)
     pairs = cooccurrence_pairs(baskets, "pmid", "ui")
-    v = baskets.select("ui").distinct().agg(F.count("*").alias("vertices")).first()["vertices"]
-    e = pairs.agg(F.count("*").alias("n"), F.sum("weight").alias("w")).first()
-    return spark.createDataFrame(
-        [(v, 2 * e["n"], 2 * (e["w"] or 0))], "vertices bigint, edges bigint, total_weight bigint"
+    nothing = F.lit(None).cast("bigint")
+    v = baskets.agg(F.count_distinct("ui").alias("n")).select(F.lit("v").alias("k"), "n", nothing.alias("w"))
+    e = pairs.agg(F.count("*").alias("n"), F.sum("weight").cast("bigint").alias("w")).select(F.lit("e").alias("k"), "n", "w")
+    stacked = v.unionByName(e)
+    return stacked.agg(
+        F.max(F.when(F.col("k") == "v", F.col("n"))).alias("vertices"),
+        (F.lit(2) * F.max(F.when(F.col("k") == "e", F.col("n")))).cast("bigint").alias("edges"),
+        (F.lit(2) * F.coalesce(F.max(F.when(F.col("k") == "e", F.col("w"))), F.lit(0))).cast("bigint").alias("total_weight"),
     )
 
 
