@@ -14,6 +14,7 @@ documents, so other languages and spellings need no list.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -69,6 +70,9 @@ REPORTED = Transducer(2, {(0, SPEECH): (1, 1.0), (1, INSULT): (1, 0.6), (1, THRE
 
 GRAMMAR = AIMED.compose(THREATENING).compose(NEGATED).compose(REPORTED)
 
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_LOWER = {c: c + 32 for c in range(65, 91)}
+
 _CLAUSE_END = np.zeros(256, dtype=np.int32)
 _CLAUSE_END[[ord(c) for c in ".!?;:\n"]] = 1
 
@@ -149,6 +153,12 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarra
     return w
 
 
+def _units(text: bytes) -> list[str]:
+    """The distinct words of a text, and their beginnings of 4 to 7 characters, marked with a star."""
+    words = set(_WORD.findall(text.decode().translate(_LOWER)))
+    return [*words, *{f"{w[:n]}*" for w in words for n in range(4, min(8, len(w)))}]
+
+
 @dataclass
 class ToxicityModel:
     lexicon: Lexicon
@@ -172,17 +182,12 @@ def fit_toxicity(labelled: DataFrame, label_column: str = "toxic", text_column:
     taught = rows.filter("teach")
     toxic, clean = (taught.filter(F.col("y") == y).count() for y in (1, 0))
     if toxic and clean:
-        words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != ""))
-        units = F.array_distinct(F.concat(
-            F.transform("words", lambda w: F.struct(w.alias("unit"), F.lit(False).alias("beginning"))),
-            *[F.transform(F.filter("words", lambda w, n=n: F.length(w) > n),
-                          lambda w, n=n: F.struct(F.substring(w, 1, n).alias("unit"), F.lit(True).alias("beginning"))) for n in (4, 5, 6, 7)]))
-        counted = taught.select(words.alias("words"), "y").select(F.explode(units).alias("u"), "y").groupBy("u.unit", "u.beginning").agg(
-            F.sum("y").alias("t"), F.count("*").alias("n"))
+        counted = (with_text_columns(taught, "text", "units array<string>", lambda own: [[_units(t) for t in own]])
+                   .select(F.explode("units").alias("unit"), "y").groupBy("unit").agg(F.sum("y").alias("t"), F.count("*").alias("n")))
         weight = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (clean + 1))
         learnt = counted.filter(F.col("t") >= least_documents).withColumn("weight", weight).filter(F.col("weight") >= least_weight)
-        for row in learnt.orderBy(F.desc("weight"), "unit", "beginning").limit(most_entries).collect():
-            lexicon.add(row["unit"], INSULT, row["weight"], row["beginning"])
+        for row in learnt.orderBy(F.desc("weight"), "unit").limit(most_entries).collect():
+            lexicon.add(row["unit"].rstrip("*"), INSULT, row["weight"], row["unit"].endswith("*"))
     tables = lexicon.tables()
     measured = with_text_columns(rows.filter("not teach"), "text", "total double, clauses double, words double",
                                  lambda own: list(_evidence(own, tables).T)).select("y", "total", "clauses", "words").toPandas()
