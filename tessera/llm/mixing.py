@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import WorkTables
+
 
 def _let(value: Column, body) -> Column:
     """``body`` of a value that is computed once."""
@@ -109,15 +111,19 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     empty result; other columns are ignored.
     """
     size = F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    work = WorkTables(documents.sparkSession, "mix")
     sized = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), size.alias("size"))
+    # each table is used several times; texts are read once
+    sized = work.keep(sized, "sizes", result=True)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / block_documents).alias("n_blocks"))
     sources = source_targets(totals, weights, most_repeats)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0).cast("long")
     sources = sources.withColumn("passes", passes).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
     sources = sources.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
+    sources = work.keep(sources, "sources", result=True)
 
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("n_blocks"))
-    placed = sized.join(F.broadcast(sources.withColumnRenamed("source", "__source")), F.col("source").eqNullSafe(F.col("__source"))).withColumn("block", block)
+    placed = sized.join(sources.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source"))).withColumn("block", block)
     blocks = placed.groupBy("place", "block", "passes", "rest").agg(F.sum("size").alias("block_size"))
     shuffled = Window.partitionBy("place").orderBy(F.xxhash64("place", "block", F.lit(seed)), "block")
     before = F.sum("block_size").over(shuffled) - F.col("block_size")
@@ -126,13 +132,13 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     drawn = F.col("passes") + (F.col("part") > 0).cast("long")
     draws = blocks.withColumn("times", drawn).filter("times > 0").select("place", "block", "part", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("time"))
     dealt = Window.partitionBy("place").orderBy(F.xxhash64("place", "block", "time", F.lit(seed + 1)), "block", "time")
-    draws = draws.withColumn("at", F.row_number().over(dealt))
+    draws = work.keep(draws.withColumn("at", F.row_number().over(dealt)), "draws", result=True)
     quotas = shard_quotas(draws.groupBy("place").agg(F.count("*").alias("n")), shard_levels, seed)
     until = F.sum("quota").over(Window.partitionBy("place").orderBy("shard"))
     cuts = quotas.withColumn("until", until).groupBy("place").agg(F.array_sort(F.collect_list(F.struct("until", "shard"))).alias("cuts"))
     # the first shard whose running count of blocks reaches the draw
     shard = F.filter("cuts", lambda c: c["until"] >= F.col("at"))[0]["shard"]
-    taken = (draws.join(F.broadcast(cuts), "place").groupBy("place", "block")
+    taken = (draws.join(cuts, "place").groupBy("place", "block")
              .agg(F.sort_array(F.collect_list(F.struct("time", shard.alias("shard")))).alias("draws"), F.first("part").alias("part")))
 
     chosen = placed.join(taken, ["place", "block"], "left")

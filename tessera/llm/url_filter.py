@@ -38,7 +38,7 @@ UNWANTED = (
     "casino win", "free bets", "cheap pills", "ads track", "online casino", "poker bonus", "slots jackpot", "adult cams", "sex chat", "porn tube",
     "xxx videos", "hot singles", "buy viagra", "pills shop", "payday loans", "fast cash", "free money", "crypto giveaway", "click track", "ad server",
     "pop ads", "banner ads", "track pixel", "warez download", "crack keygen", "serial keys", "torrent movies", "replica watches", "weight loss pills",
-    "sports betting", "lucky win", "bet now",
+    "sports betting", "lucky win", "bet now", "spam farm", "link farm", "adult x",
 )
 ORDINARY = (
     "daily news", "city library", "science journal", "open source", "weather report", "cooking recipes", "travel guide", "local history", "music school",
