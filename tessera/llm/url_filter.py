@@ -94,7 +94,7 @@ def fit_url_model(pages: DataFrame, url_column: str = "url", most_words: int = 2
     bad, good = (Counter(w for name in names for w in name.split()) for names in (UNWANTED, ORDINARY))
     counts = {r["word"]: 1 + int(math.log2(r["count"])) for r in common}
     for word in bad | good:
-        counts[word] = counts.get(word, 0) + 50
+        counts[word] = counts.get(word, 0) + 500
     kinds = len(bad | good)
     odds = {w: math.log((bad[w] + smoothing) / (bad.total() + smoothing * kinds)) - math.log((good[w] + smoothing) / (good.total() + smoothing * kinds))
             for w in bad | good}
