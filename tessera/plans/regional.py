@@ -175,9 +175,9 @@ def rate_histogram_grid(
         .agg(F.count("*").alias("count"))
     )
     grid = spark.range(1).select(
-        F.explode(F.array(*[F.lit(p) for p in periods])).alias("period")
+        F.explode(F.array(*[F.lit(p) for p in as_list(periods)])).alias("period")
     ).select(
-        "period", F.explode(F.array(*[F.lit(t) for t in area_types])).alias("area_type_code")
+        "period", F.explode(F.array(*[F.lit(t) for t in as_list(area_types)])).alias("area_type_code")
     ).select("period", "area_type_code", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("bin"))
     return grid.join(counts, ["period", "area_type_code", "bin"], "left").select(
         "period", "area_type_code", "bin", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
@@ -255,7 +255,7 @@ FEATURES = ["mean_labour_force", "mean_rate", "share_gop"]
 
 
 def cluster_counties(
-    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 7, year: int = 2016, runs: int = 2
+    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 7, year: int = 2016, runs: int = 3
 ):
     """k-means over standardised county features; clusters numbered by ascending mean share_gop.
 

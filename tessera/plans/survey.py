@@ -63,7 +63,8 @@ def survey_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strongest_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per target, the predictor with the largest |r| (sign kept; ties to the earlier predictor).
+    """Per target, the predictor with the largest |r| (sign kept; ties to the earlier predictor;
+    null where no correlation is defined).
 
     All 56 correlations come from one aggregation; the choice is made on the
     56-row result.
@@ -74,7 +75,8 @@ def strongest_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
     best = r.filter(F.col("r").isNotNull()).groupBy(F.col("a").alias("target")).agg(
         F.min(F.struct((-F.abs(F.col("r"))).alias("k"), pos.alias("pos"), F.col("b"), F.col("r"))).alias("m")
     )
-    return best.select("target", F.col("m.b").alias("predictor"), F.col("m.r").alias("r"))
+    targets = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in TARGETS])).alias("target"))
+    return targets.join(best, "target", "left").select("target", F.col("m.b").alias("predictor"), F.col("m.r").alias("r"))
 
 
 def survey_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def survey_fitted_values(
     return model.transform(data).select("seqno", F.col(target).alias("actual"), F.col("prediction").alias("fitted"))
 
 
-def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 11, runs: int = 2):
+def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 11, runs: int = 3):
     """Per-record cluster of row-normalised predictors; returns (assignments, cost)."""
     norm = normalize_survey_rows(spark, data_dir)
     data = assemble(norm, [f"{p}_n" for p in PREDICTORS]).select("seqno", "features").cache()
@@ -140,7 +142,7 @@ def survey_cluster_assignments(spark: SparkSession, data_dir: str, k: int = 2, s
 
 
 def survey_kmeans(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,), seed: int = 11, runs: int = 2
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,), seed: int = 11, runs: int = 3
 ) -> DataFrame:
     """Per k: points, k-means cost on row-normalised predictors, and sqrt(cost / points)."""
     rows = []
@@ -190,8 +192,9 @@ def compare_health_classifiers(
         ("random_forest", "multiclass", lambda: RandomForestClassifier(seed=seed), False),
         ("gradient_boosted_trees", "binary", lambda: GBTClassifier(seed=seed), False),
         ("linear_svm", "binary", lambda: LinearSVC(maxIter=100), True),
-        ("one_vs_rest", "multiclass", lambda: OneVsRest(classifier=GBTClassifier(seed=seed, maxIter=10), parallelism=5), False),
-        ("neural_network", "binary", lambda: MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 2], seed=seed, maxIter=100), True),
+        ("one_vs_rest", "multiclass", lambda: OneVsRest(classifier=GBTClassifier(seed=seed), parallelism=5), False),
+        ("neural_network", "binary", lambda: MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 2], seed=seed, maxIter=200), True),
+        ("neural_network", "multiclass", lambda: MultilayerPerceptronClassifier(layers=[len(PREDICTORS), 8, 5], seed=seed, maxIter=200), True),
         ("naive_bayes", "binary", lambda: NaiveBayes(modelType="multinomial", smoothing=1.0), False),
         ("naive_bayes", "multiclass", lambda: NaiveBayes(modelType="multinomial", smoothing=1.0), False),
     ]
@@ -220,12 +223,11 @@ def neural_health_classifier(
     train_fraction: float = 0.8,
     seed: int = 42,
     hidden: Sequence[int] = (3, 3),
-    max_iter: int = 100,
+    max_iter: int = 300,
 ) -> DataFrame:
     """Feed-forward network on standardised predictors; per-class and averaged precision, recall, F1.
 
-    L-BFGS runs one Spark job per iteration; 100 iterations reach the held-out
-    accuracy of longer runs on these predictors.
+    L-BFGS runs one Spark job per iteration, up to ``max_iter``.
     """
     data = _labelled(spark, data_dir)
     label = "binary" if classes == 2 else "multi"
@@ -237,7 +239,7 @@ def neural_health_classifier(
             layers=[len(PREDICTORS), *as_list(hidden), classes], seed=seed, maxIter=max_iter, labelCol=label
         )
         pred = mlp.fit(ztrain).transform(ztest)
-        return class_report(pred, label=label)
+        return class_report(pred, label=label, classes=classes)
     finally:
         train.unpersist()
         test.unpersist()

@@ -89,4 +89,4 @@ def read_with_preamble(spark: SparkSession, path, skip: int = 2, sep: str = ",")
     body = lines.join(first, "file", "left").filter(
         (F.col("block") > 0) | (F.col("pos") >= F.col("first_pos") + F.lit(skip))
     )
-    return body.select("file", "pos", F.split("line", sep).alias("fields"))
+    return body.select("file", "pos", F.split("line", rf"\Q{sep}\E").alias("fields"))
