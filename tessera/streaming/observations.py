@@ -3,23 +3,16 @@
 Deliveries arrive as Parquet files in a landing folder, in any order and at any
 delay. Two streaming queries read them:
 
-* the upsert query validates rows exactly as the batch load does and keeps, in
-  Spark's state store, the winning delivery of every reading key (latest
-  ``loaded_at``, then larger value). In update mode each micro-batch emits only
-  the keys it changed; ``foreachBatch`` writes them to a ``batch_id=<n>``
+* the upsert query validates rows exactly as the batch load does. Each
+  micro-batch is reduced to the winning delivery of every reading key it holds
+  (latest ``loaded_at``, then larger value) and written to a ``batch_id=<n>``
   partition of the change table, overwriting that partition, so a batch that is
   replayed after a failure writes the same files again;
 * the quarantine query appends every rejected row with its reason to a file
   sink (exactly-once through the sink's own log).
 
-No watermark is set: late rows of any age must still be applied, so the state
-keeps one row per reading key. Spark spreads that state over
-``spark.sql.shuffle.partitions`` stores (fixed when the checkpoint is first
-created). For large tables configure the session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass`` =
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``,
-with changelog checkpointing), which keeps state on executor disks instead of
-the JVM heap; for small state the default in-memory store is faster.
+No state is kept between batches, so late rows of any age are applied and
+nothing grows with the number of readings but the change table itself.
 
 The current table is the change table reduced per key with the same rule,
 which is independent of batch boundaries, arrival order and restarts.
@@ -63,18 +56,18 @@ def start_observation_upsert(
     accepted = tagged.filter(F.col("reason").isNull()).withColumn(
         "obs_date", F.to_date("obs_date", "yyyyMMdd")
     )
-    winners = accepted.groupBy(*READING_KEY).agg(F.max(F.struct("loaded_at", "value")).alias("w"))
     changes_path = f"{table_dir.rstrip('/')}/changes"
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*READING_KEY, F.col("w.loaded_at").alias("loaded_at"), F.col("w.value").alias("value"))
+        winners = batch.groupBy(*READING_KEY).agg(F.max(F.struct("loaded_at", "value")).alias("w"))
+        out = winners.select(*READING_KEY, F.col("w.loaded_at").alias("loaded_at"), F.col("w.value").alias("value"))
         out.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
 
     def trig(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
     upsert = trig(
-        winners.writeStream.outputMode("update")
+        accepted.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/upsert")
         .foreachBatch(write_changes)
     ).start()
@@ -120,6 +113,9 @@ def stream_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder; the result is the current table after the whole input is consumed.
     """
     base = work_dir(spark, "observation-upsert")
-    return run_observation_upsert(
-        spark, data_dir, f"{base}/table", f"{base}/checkpoints", file_glob="observations.parquet"
-    )
+    # a stream reads folders: a table of part files is one, a single file is picked out of its folder
+    table = f"{data_dir.rstrip('/')}/observations.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    source, name = (table, None) if store.getFileStatus(path).isDirectory() else (data_dir, "observations.parquet")
+    return run_observation_upsert(spark, source, f"{base}/table", f"{base}/checkpoints", file_glob=name)
