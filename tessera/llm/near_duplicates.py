@@ -104,7 +104,7 @@ def _postings(classes: DataFrame, work: WorkTables, least_matches: int, coordina
     length = F.lit(coordinates - least_matches + 1) - (F.lit(coordinates) - F.size("held"))
     prefixes = held.filter(length > 0).select("id", F.slice("held", F.lit(1), length).alias("prefix"))
     return work.keep(
-        prefixes.join(classes, "id").select("id", "signature", F.explode("prefix.key").alias("key")), "postings")
+        prefixes.join(classes, "id").select("id", F.col("n").alias("size"), "signature", F.explode("prefix.key").alias("key")), "postings")
 
 
 def _collisions(a: str, b: str):
@@ -149,20 +149,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     An empty table gives an empty result; other columns are ignored.
     """
     where = (id_column, text_column, shingle_words)
+    # sets can't be similar when one is too small for it, whatever they share
+    close = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * round(similarity * 100)
+    alike = close & (_collisions("signature", "other") >= least_matches)
     with WorkTables(documents.sparkSession, "near-duplicates") as work:
         sketches = work.keep(sketch(documents, *where, coordinates), "sketches")
         stands = sketches.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
         stands = work.keep(stands.filter("id is not null"), "classes")
         classes = work.keep(
             sketches.join(stands, (sketches["doc_id"] == stands["id"]), "left_semi").dropDuplicates(["doc_id"])
-            .select(F.col("doc_id").alias("id"), "signature"), "signatures")
+            .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "signature"), "signatures")
         posted = _postings(classes, work, least_matches, coordinates)
 
         heads = work.keep(posted.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n"))
                           .filter("n > 1").select("key", "head"), "heads")
-        to_heads = posted.join(heads, "key").filter("id != head").select("id", "head", "signature").dropDuplicates(["id", "head"])
-        signatures = classes.select(F.col("id").alias("head"), F.col("signature").alias("other"))
-        tried = work.keep(to_heads.join(signatures, "head").filter(_collisions("signature", "other") >= least_matches)
+        to_heads = posted.join(heads, "key").filter("id != head").select("id", "head", "size", "signature").dropDuplicates(["id", "head"])
+        signatures = classes.select(F.col("id").alias("head"), F.col("n").alias("other_size"), F.col("signature").alias("other"))
+        tried = work.keep(to_heads.join(signatures, "head").filter(alike)
                           .select(F.col("head").alias("a"), F.col("id").alias("b")), "tried")
         links = _confirmed(tried, documents, work, "first", similarity, *where)
         groups = work.keep(connected_components(classes, links), "groups")
@@ -174,9 +177,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                           .filter("parts > 1").select("key", "main"), "mixed")
         members = work.keep(members.join(mixed, "key"), "members")
         outside = members.filter("component != main").select(
-            "key", F.col("id").alias("x"), F.col("component").alias("cx"), F.col("signature").alias("signature"))
-        everyone = members.select("key", F.col("id").alias("y"), F.col("component").alias("cy"), F.col("signature").alias("other"))
-        apart = (outside.join(everyone, "key").filter((F.col("cx") != F.col("cy")) & (_collisions("signature", "other") >= least_matches))
+            "key", F.col("id").alias("x"), F.col("component").alias("cx"), "size", "signature")
+        everyone = members.select("key", F.col("id").alias("y"), F.col("component").alias("cy"), F.col("size").alias("other_size"), F.col("signature").alias("other"))
+        apart = (outside.join(everyone, "key").filter((F.col("cx") != F.col("cy")) & alike)
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
                  .join(tried, ["a", "b"], "left_anti"))
         more = _confirmed(work.keep(apart, "apart"), documents, work, "second", similarity, *where)
