@@ -13,7 +13,9 @@ Layout, little-endian: ``MAGIC``, the counts of distinct ids, documents and toke
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -25,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.byte_words import text_blocks
+
 MAGIC = b"TOKIDS01"
 
 #: Bytes of the four numbers that each control byte stands for.
@@ -91,9 +95,13 @@ def read_shard(blob: bytes) -> Iterator[tuple[int, np.ndarray]]:
         held, first = [held[0][end - first :]], end
 
 
+#: Where a text can't be cut at its spaces: white space at either end, or side by side.
+_ODD_SPACE = re.compile(r"^\s|\s\s|\s\Z")
+
+
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Encodes texts with the tokenizer at ``path``, remembering what words became.
+def _encoder(path: str, most_words: int = 1_000_000) -> Callable[[list[str]], list[np.ndarray]]:
+    """Encodes texts with the tokenizer at ``path``, remembering what up to ``most_words`` words became.
 
     Byte-pair tokenizers of this kind never join across a single space between two
     other characters, so a text can be encoded word by word; texts with other runs of
@@ -103,23 +111,20 @@ def _encoder(path: str) -> Callable[[str], np.ndarray]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
+    known: dict[str, bytes] = {}  # by word, the ids that it has after a space
 
     def ids_of(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(text: str) -> np.ndarray:
-        parts = text.split(" ")
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in parts):
-            return np.frombuffer(ids_of([text])[0], "<u4")
-        words = [parts[0], *[" " + p for p in parts[1:]]]
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > 400_000:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, ids_of(new)))
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        whole = {i for i, text in enumerate(texts) if not text or _ODD_SPACE.search(text)}
+        parts = [[text] if i in whole else text.split(" ") for i, text in enumerate(texts)]
+        if len(known) > most_words:
+            known.clear()
+        new = list({w for own in parts for w in own[1:]}.difference(known))
+        known.update(zip(new, ids_of([" " + w for w in new])))
+        heads = ids_of([own[0] for own in parts])
+        return [np.frombuffer(b"".join([head, *map(known.__getitem__, own[1:])]), "<u4") for head, own in zip(heads, parts)]
 
     return encode
 
@@ -141,13 +146,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     rows = (rows.repartitionByRange(files, "id") if files else rows.repartitionByRange("id")).sortWithinPartitions("id")
 
     def run(batches):
-        encode, ids, counts, parts = _encoder(tokenizer_file), [], [], []
+        encode, end, ids, counts, parts = _encoder(tokenizer_file), np.array([end_id], np.uint32 if end_id > 65535 else np.uint16), [], [], []
         for batch in batches:
-            for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = encode(text.as_py() or "")
-                ids.append(id_)
-                counts.append(len(own) + 1)
-                parts += [own.astype(np.uint16) if own.size == 0 or own.max() < 65536 else own, np.array([end_id], np.uint16)]
+            ids += batch.column(0).to_pylist()
+            for _, texts in text_blocks(batch.column(1), 4 << 20):
+                for own in encode([t.decode() for t in texts]):
+                    counts.append(len(own) + 1)
+                    parts += [own.astype(np.uint16) if own.size == 0 or own.max() < 65536 else own, end]
         if ids:
             store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
             store.create_dir(base, recursive=True)
