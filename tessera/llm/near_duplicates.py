@@ -14,7 +14,8 @@ coordinates, so a pair is a candidate when it collides in at least
   lists only members outside the list's largest component are held against the
   rest, so a group of n near copies costs about n comparisons, not n * n.
 
-Candidates are confirmed on their full shingle sets, without any cap.
+Candidates are confirmed on their full shingle sets, without any cap. Those outside are
+packed into blocks, so that a set is sent once per block rather than once per pair.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.byte_words import SPACED, Words, mix, text_blocks, words_of
@@ -36,6 +37,9 @@ from tessera.session import WorkTables
 COORDINATES = 32
 LEAST_MATCHES = 16
 
+#: Shingles of the documents that are compared with others together (8 bytes each).
+BLOCK = 1 << 17
+
 _MULTIPLIERS = mix(np.arange(1001, 1001 + 256, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -111,27 +115,71 @@ def _collisions(a: str, b: str):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, work: WorkTables, slot: str, similarity: float,
+def _cut(total: str, most: int) -> Column:
+    """Number of pieces of about ``most`` shingles."""
+    return F.ceil(F.col(total) / most)
+
+
+class _Block:
+    """The shingle sets of some documents, held against one other set at a time."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int):
+        self.ids, self.percent = np.array(ids), percent
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.shingles, self.at = np.unique(np.concatenate(sets), return_inverse=True)
+        self.joined = np.arange(len(ids))  # equal numbers: already connected by links given out
+
+    def links(self, own: np.ndarray) -> np.ndarray:
+        """Ids to link a set with: one of each connected group that holds a similar document."""
+        at = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
+        found = np.zeros(len(self.shingles), dtype=np.int64)
+        found[at[self.shingles[at] == own]] = 1
+        both = np.add.reduceat(found[self.at], self.starts)
+        near = np.flatnonzero(100 * both >= self.percent * (self.sizes + len(own) - both))
+        groups, first = np.unique(self.joined[near], return_index=True)
+        if len(groups) > 1:
+            self.joined[np.isin(self.joined, groups)] = groups[0]
+        return self.ids[near[first]]
+
+
+def _confirmed(blocks: DataFrame, others: DataFrame, documents: DataFrame, work: WorkTables, slot: str, similarity: float,
                id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    """The candidate pairs (a, b) whose full shingle sets have the wanted similarity."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias(id_column)).distinct()
-    sets = work.keep(_shingles_of(documents.select(id_column, text_column).join(involved, id_column, "left_semi")
-                                  .dropDuplicates([id_column]), id_column, text_column, shingle_words), f"{slot}-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+    """Links (a, b) between the documents of each block and the ``others`` named for it, by their full shingle sets.
+
+    ``blocks`` is (block, id), ``others`` (block, id, n). A set travels once per block, not
+    once per pair, and of all links only those that connect something new are given.
+    """
+    parts = work.keep(others.groupBy("block").agg(F.sum("n").alias("n")).select("block", _cut("n", 8 * BLOCK).alias("parts")), f"{slot}-parts")
+    held = blocks.join(parts, "block").select(
+        "id", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("other"))
+    tried = others.join(parts, "block").select("id", "block", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(True).alias("other"))
+    rows = work.keep(held.union(tried), f"{slot}-rows")
+    sets = work.keep(_shingles_of(
+        documents.select(id_column, text_column).join(rows.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi")
+        .dropDuplicates([id_column]), id_column, text_column, shingle_words), f"{slot}-sets")
     percent = round(similarity * 100)
 
     def run(batches):
+        key, ids, held, block = None, [], [], None
         for batch in batches:
-            sizes = []
-            for sa, sb in zip(batch.column(2), batch.column(3)):
-                x, y = sa.values.to_numpy(), sb.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                sizes.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(sizes, pa.bool_()))
-
-    joined = pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb")
-    return work.keep(joined.mapInArrow(run, "a long, b long"), f"{slot}-links")
+            links = []
+            keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            for own_key, other, id_, shingles in zip(keys, batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4)):
+                if own_key != key:
+                    key, ids, held, block = own_key, [], [], None
+                own = shingles.values.to_numpy()
+                if not other:
+                    ids.append(id_)
+                    held.append(own)
+                    continue
+                block = block or _Block(ids, held, percent)
+                links += [(a, id_) for a in block.links(own).tolist() if a != id_]
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    dealt = (rows.join(sets.withColumnRenamed("doc_id", "id"), "id").select("block", "part", "other", "id", "shingles")
+             .repartition("block", "part").sortWithinPartitions("block", "part", "other"))
+    return work.keep(dealt.mapInArrow(run, "a long, b long"), f"{slot}-links")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -166,8 +214,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         to_heads = posted.join(heads, "key").filter("id != head").select("id", "head", "size", "signature").dropDuplicates(["id", "head"])
         signatures = classes.select(F.col("id").alias("head"), F.col("n").alias("other_size"), F.col("signature").alias("other"))
         tried = work.keep(to_heads.join(signatures, "head").filter(alike)
-                          .select(F.col("head").alias("a"), F.col("id").alias("b")), "tried")
-        links = _confirmed(tried, documents, work, "first", similarity, *where)
+                          .select(F.col("head").alias("block"), "id", F.col("size").alias("n")), "tried")
+        links = _confirmed(tried.select("block", F.col("block").alias("id")).distinct(), tried, documents, work, "first", similarity, *where)
         groups = work.keep(connected_components(classes, links), "groups")
 
         # lists that are one component by now are skipped; elsewhere the outsiders meet everyone else
@@ -176,13 +224,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         mixed = work.keep(parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
                           .filter("parts > 1").select("key", "main"), "mixed")
         members = work.keep(members.join(mixed, "key"), "members")
-        outside = members.filter("component != main").select(
-            "key", F.col("id").alias("x"), F.col("component").alias("cx"), "size", "signature")
-        everyone = members.select("key", F.col("id").alias("y"), F.col("component").alias("cy"), F.col("size").alias("other_size"), F.col("signature").alias("other"))
-        apart = (outside.join(everyone, "key").filter((F.col("cx") != F.col("cy")) & alike)
-                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-        more = _confirmed(work.keep(apart, "apart"), documents, work, "second", similarity, *where)
+        strays = members.filter("component != main").select("main", "id", "size").distinct()
+        totals = work.keep(strays.groupBy("main").agg(F.sum("size").alias("total")), "totals")
+        blocks = work.keep(strays.join(totals, "main").select(
+            "main", "id", F.xxhash64("main", F.pmod(F.xxhash64("id"), _cut("total", BLOCK))).alias("block")), "blocks")
+        outside = members.filter("component != main").join(blocks, ["main", "id"]).select(
+            "key", "block", F.col("component").alias("cx"), "size", "signature")
+        everyone = members.select("key", "id", F.col("component").alias("cy"), F.col("size").alias("other_size"), F.col("signature").alias("other"))
+        apart = work.keep(outside.join(everyone, "key").filter((F.col("cx") != F.col("cy")) & alike)
+                          .select("block", "id", F.col("other_size").alias("n")).distinct(), "apart")
+        more = _confirmed(blocks.select("block", "id").distinct(), apart, documents, work, "second", similarity, *where)
         if not more.isEmpty():
             groups = work.keep(connected_components(classes, links.union(more)), "all-groups")
 
