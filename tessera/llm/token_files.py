@@ -112,9 +112,21 @@ def _encoder(path: str, most_words: int = 1_000_000) -> Callable[[list[str]], li
 
     tokenizer = Tokenizer.from_file(path)
     known: dict[str, bytes] = {}  # by word, the ids that it has after a space
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    after_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that start with a space, written as U+0120
+    after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def ids_of(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids_of_words(words: list[str]) -> list[bytes]:
+        """Encodes the words as one text, which is cut where ids start with a space."""
+        ids = ids_of(["".join(" " + w for w in words)])[0]
+        starts = np.flatnonzero(after_space[np.frombuffer(ids, "<u4")]) * 4
+        if len(starts) != len(words):
+            return ids_of([" " + w for w in words])
+        bounds = [*starts.tolist(), len(ids)]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         whole = {i for i, text in enumerate(texts) if not text or _ODD_SPACE.search(text)}
@@ -122,7 +134,7 @@ def _encoder(path: str, most_words: int = 1_000_000) -> Callable[[list[str]], li
         if len(known) > most_words:
             known.clear()
         new = list({w for own in parts for w in own[1:]}.difference(known))
-        known.update(zip(new, ids_of([" " + w for w in new])))
+        known.update(zip(new, ids_of_words(new)))
         heads = ids_of([own[0] for own in parts])
         return [np.frombuffer(b"".join([head, *map(known.__getitem__, own[1:])]), "<u4") for head, own in zip(heads, parts)]
 
