@@ -13,7 +13,6 @@ Layout, little-endian: ``MAGIC``, the counts of distinct ids, documents and toke
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
@@ -95,10 +94,6 @@ def read_shard(blob: bytes) -> Iterator[tuple[int, np.ndarray]]:
         held, first = [held[0][end - first :]], end
 
 
-#: Where a text can't be cut at its spaces: white space at either end, or side by side.
-_ODD_SPACE = re.compile(r"^\s|\s\s|\s\Z")
-
-
 @lru_cache(maxsize=1)
 def _encoder(path: str, most_words: int = 1_000_000) -> Callable[[list[str]], list[np.ndarray]]:
     """Encodes texts with the tokenizer at ``path``, remembering what up to ``most_words`` words became.
@@ -129,11 +124,15 @@ def _encoder(path: str, most_words: int = 1_000_000) -> Callable[[list[str]], li
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        whole = {i for i, text in enumerate(texts) if not text or _ODD_SPACE.search(text)}
-        parts = [[text] if i in whole else text.split(" ") for i, text in enumerate(texts)]
+        parts = [text.split(" ") for text in texts]
         if len(known) > most_words:
             known.clear()
-        new = list({w for own in parts for w in own[1:]}.difference(known))
+        new = set().union(*parts).difference(known)
+        # white space beside a space: such a text can't be cut at its spaces
+        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        if odd:
+            parts = [own if odd.isdisjoint(own) else [text] for text, own in zip(texts, parts)]
+        new = list(new - odd)
         known.update(zip(new, ids_of_words(new)))
         heads = ids_of([own[0] for own in parts])
         return [np.frombuffer(b"".join([head, *map(known.__getitem__, own[1:])]), "<u4") for head, own in zip(heads, parts)]
