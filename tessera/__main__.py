@@ -19,11 +19,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import lyrics, quiz, ratings, regional, survey, topics, weather
+from tessera.plans import lyrics, quiz, ratings, regional, survey, topics, wages, weather
 from tessera.sources.tables import write_table
 from tessera.streaming import observations as stream_observations
 
-_MODULES = (weather, regional, quiz, ratings, topics, survey, lyrics, stream_observations)
+_MODULES = (weather, regional, quiz, ratings, topics, survey, lyrics, wages, stream_observations)
 
 
 def reports() -> dict:

@@ -89,3 +89,25 @@ WITH songs1 AS (SELECT * FROM songs QUALIFY row_number() OVER (PARTITION BY "ind
 SELECT *, 'malformed_genre' AS reason FROM songs1
 WHERE NOT coalesce(trim(genre) <> '' AND NOT regexp_matches(trim(genre), '^[0-9]'), false)
 """
+
+LYRIC_REPETITIVENESS_BY_GENRE_SQL = f"""
+WITH {SONG_TOKENS}
+SELECT genre, count(*) AS songs, avg(1 - len(list_distinct(tokens)) / len(tokens)::DOUBLE) AS repetitiveness
+FROM inf WHERE len(tokens) > 0 GROUP BY genre
+"""
+
+GENRE_MARKER_PHRASES_SQL = f"""
+WITH {SONG_TOKENS},
+phrases AS (
+  SELECT DISTINCT "index", genre, unnest(tokens || list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1])) AS phrase FROM inf
+),
+sizes AS (SELECT genre, count(*) AS songs, (SELECT count(*) FROM inf) - count(*) AS others FROM inf GROUP BY genre),
+found AS (SELECT genre, phrase, count(*) AS n, sum(count(*)) OVER (PARTITION BY phrase) - count(*) AS elsewhere FROM phrases GROUP BY genre, phrase),
+shares AS (
+  SELECT genre, phrase, n / songs::DOUBLE AS share_in, CASE WHEN others = 0 THEN 0 ELSE elsewhere / others::DOUBLE END AS share_out
+  FROM found JOIN sizes USING (genre)
+)
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(share_in - share_out, 9) DESC, phrase) AS rank,
+       phrase, share_in, share_out, share_in - share_out AS lead
+FROM shares QUALIFY rank <= 10
+"""

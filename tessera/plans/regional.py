@@ -440,3 +440,22 @@ def write_labour_series(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     return write_with_quarantine(
         ingest_labour_series(spark, data_dir), labour_quarantine(spark, data_dir), out_dir, "series", ["measure"]
     )
+
+
+def monthly_state_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's published unemployment rate, month by month, from its own series."""
+    states = read_table(spark, data_dir, "areas").filter("area_type_code = 'A'").select("area_code", "area_text").distinct()
+    rates = usable_rows(read_table(spark, data_dir, "labour_series").filter(F.substring("series_id", 19, 2) == "03"))
+    published = rates.join(states, "area_code").select("area_code", "state_fips", "area_text", "year", "period", "value_num").distinct()
+    return published.groupBy("area_code", "state_fips", "area_text", "year", "period").agg(F.avg("value_num").alias("rate"))
+
+
+def highest_labour_values(spark: SparkSession, data_dir: str, measure: str = "04", state_fips: str | None = None, k: int = 20) -> DataFrame:
+    """The k highest published values of a labour measure, of all area types and periods, with the area's name."""
+    series = read_table(spark, data_dir, "labour_series").filter(F.substring("series_id", 19, 2) == measure)
+    if state_fips is not None:
+        series = series.filter(F.substring("series_id", 6, 2) == state_fips)
+    values = usable_rows(series, monthly_only=False).select("series_id", "area_code", "year", "period", F.col("value_num").alias("value")).distinct()
+    top = top_k(values, [F.desc("value"), F.asc("area_code"), F.asc("year"), F.asc("period"), F.asc("series_id")], k)
+    names = read_table(spark, data_dir, "areas").select("area_code", "area_text").dropDuplicates(["area_code"])
+    return top.join(names, "area_code", "left").select("rank", "area_code", "area_text", "year", "period", "value")

@@ -204,3 +204,22 @@ SELECT n.series_id, n.year, n.period, n.value, n.footnote_codes,
 FROM num n LEFT JOIN conflicts c ON n.series_id = c.series_id AND n.year = c.year AND n.period = c.period
 WHERE n.v IS NULL OR c.series_id IS NOT NULL
 """
+
+# A trimmed value as a number, null where it isn't one.
+_NUMBER = "CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(trim(value) AS DOUBLE) END"
+
+MONTHLY_STATE_RATE_TREND_SQL = f"""
+SELECT area_code, substr(series_id, 6, 2) AS state_fips, area_text, year, period, avg(DISTINCT {_NUMBER}) AS rate
+FROM labour_series JOIN areas ON area_code = substr(series_id, 4, 15) AND area_type_code = 'A'
+WHERE substr(series_id, 19, 2) = '03' AND period BETWEEN 'M01' AND 'M12' AND {_NUMBER} IS NOT NULL
+GROUP BY ALL
+"""
+
+HIGHEST_LABOUR_VALUES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT series_id, substr(series_id, 4, 15) AS area_code, year, period, {_NUMBER} AS value
+  FROM labour_series WHERE substr(series_id, 19, 2) = '04' AND {_NUMBER} IS NOT NULL
+)
+SELECT row_number() OVER (ORDER BY value DESC, area_code, year, period) AS rank, area_code, area_text, year, period, value
+FROM v LEFT JOIN areas USING (area_code) ORDER BY 1 LIMIT 20
+"""

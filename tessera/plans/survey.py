@@ -25,13 +25,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import as_list
+from tessera.functions.columns import as_list, fixed_field
 from tessera.operators.models import area_under_roc, assemble, best_kmeans, class_report, hash_split, standardize
 from tessera.operators.stats import correlation_matrix, correlation_pairs, describe_columns
-from tessera.sources.survey import PREDICTORS, TARGETS, rejected_survey, valid_survey
+from tessera.sources.survey import PREDICTORS, SURVEY_LAYOUT, TARGETS, rejected_survey, valid_survey
 from tessera.sources.tables import read_table, write_table, write_with_quarantine
 
 
@@ -259,3 +259,12 @@ def write_cluster_assignments(spark: SparkSession, data_dir: str, out_path: str,
     """Writes each complete record's k-means cluster on row-normalised predictors."""
     assigned, _ = survey_cluster_assignments(spark, data_dir, k, seed)
     return write_table(assigned, out_path)
+
+
+def survey_code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each code occurs in every field but the record number, over all lines, valid or not."""
+    code = [F.struct(F.lit(name).alias("field"), F.nullif(fixed_field("line", start, length), F.lit("")).alias("code"))
+            for name, start, length in SURVEY_LAYOUT if name != "SEQNO"]
+    codes = read_table(spark, data_dir, "survey_lines").select(F.explode(F.array(*code)).alias("c")).select("c.*")
+    counts = codes.groupBy("field", "code").agg(F.count("*").alias("records"))
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("field")))

@@ -81,3 +81,14 @@ WHERE NOT coalesce(genhlth < 6 AND (physhlth < 31 OR physhlth = 88) AND (menthlt
                    AND (poorhlth < 31 OR poorhlth = 88), false)
 """
 
+
+SURVEY_CODE_FREQUENCIES_SQL = """
+WITH layout(field, start, length) AS (VALUES
+  ('STATE', 11, 2), ('GENHLTH', 13, 1), ('PHYSHLTH', 14, 2), ('MENTHLTH', 16, 2), ('POORHLTH', 18, 2), ('HLTHPLN1', 20, 1),
+  ('EXERANY2', 21, 1), ('SLEPTIM1', 22, 2), ('SMOKE100', 24, 1), ('ALCDAY5', 25, 3), ('EDUCA', 28, 1), ('SEX', 29, 1),
+  ('MARITAL', 30, 1), ('EMPLOY1', 31, 1), ('INCOME2', 32, 2), ('CHILDREN', 34, 2), ('WEIGHT2', 36, 4), ('HEIGHT3', 40, 4),
+  ('VETERAN3', 44, 1), ('RENTHOM1', 45, 1))
+SELECT field, nullif(trim(substr(line, start, length)), '') AS code, count(*) AS records,
+       count(*) / (SELECT count(*) FROM survey_lines)::DOUBLE AS share
+FROM survey_lines, layout GROUP BY 1, 2
+"""

@@ -29,7 +29,7 @@ from tessera.sources.observations import (
     rejected_observations,
     valid_readings,
 )
-from tessera.sources.stations import rejected_station_lines, station_catalogue
+from tessera.sources.stations import parse_station_lines, rejected_station_lines, station_catalogue
 from tessera.sources.tables import read_table, write_with_quarantine
 
 DEFAULT_SERIES_STATIONS = ("USW000A0001",)
@@ -412,3 +412,49 @@ def monthly_station_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_stations(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Writes the typed station table and the quarantine of unparsable lines."""
     return write_with_quarantine(ingest_stations(spark, data_dir), station_quarantine(spark, data_dir), out_dir, "stations")
+
+
+def station_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, year and element, the number of days with a valid reading."""
+    days = valid_readings(_obs(spark, data_dir)).select("station_id", F.year("obs_date").alias("year"), "element", "obs_date")
+    return days.distinct().groupBy("station_id", "year", "element").agg(F.count("*").alias("days"))
+
+
+def country_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the highest temperature and the wettest day on record, with date and station.
+
+    Ties go to the smallest station id, then the earliest date. Stations outside the
+    catalogue count too; their name is null.
+    """
+    valid = valid_readings(_obs(spark, data_dir), elements=["TMAX", "PRCP"])
+    first = F.min(F.struct((-F.col("value").cast("long")).alias("v"), "station_id", "obs_date")).alias("r")
+    records = valid.groupBy(F.substring("station_id", 1, 2).alias("country"), "element").agg(first).select("country", "element", "r.*")
+    return records.join(_catalogue(spark, data_dir).select("station_id", "name"), "station_id", "left").select(
+        "country", "element", "station_id", "name", "obs_date", (-F.col("v") / 10.0).alias("value"))
+
+
+def named_station_report(spark: SparkSession, data_dir: str, text: str = "lake", year: int = 2017) -> DataFrame:
+    """One row on the stations whose name contains ``text``.
+
+    How many exist and report in the year, the largest rise of the daily high between
+    reported days, and the correlation of daily high and rainfall.
+    """
+    lines = parse_station_lines(read_table(spark, data_dir, "station_lines"), distinct=False)
+    stations = lines.filter(F.col("latitude").isNotNull() & F.lower("name").contains(text.lower())).select("station_id").distinct()
+
+    def largest(element: str):
+        return F.max(F.when(F.col("element") == element, F.col("value").cast("long")))
+
+    days = (valid_readings(_obs(spark, data_dir), years=year).join(stations, "station_id", "left_semi")
+            .groupBy("station_id", "obs_date").agg(largest("TMAX").alias("high"), largest("PRCP").alias("rain")))
+    by_day = Window.partitionBy("station_id").orderBy("obs_date")
+    before = F.last("high", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    rows = stations.join(days, "station_id", "left").select(
+        "high", "rain", "obs_date", (F.row_number().over(by_day) == 1).alias("first"), (F.col("high") - before).alias("rise"))
+    return rows.agg(
+        F.count_if("first").alias("stations"),
+        F.count_if(F.col("first") & F.col("obs_date").isNotNull()).alias("reporting"),
+        F.when(F.max("rise").isNotNull(), F.greatest(F.max("rise"), F.lit(0)) / 10.0).alias("increase_c"),
+        F.count_if(F.col("high").isNotNull() & F.col("rain").isNotNull()).alias("pairs"),
+        pearson("high", "rain").alias("r"),
+    )

@@ -268,3 +268,49 @@ WITH {STATION_CATALOGUE}
 SELECT line, CASE WHEN latitude IS NULL THEN 'bad_latitude' ELSE 'bad_longitude' END AS reason
 FROM parsed WHERE latitude IS NULL OR longitude IS NULL
 """
+
+# Valid readings of every year, with a real date.
+_EVERY_READING = """
+every_reading AS (
+  SELECT station_id, element, value, strptime(obs_date, '%Y%m%d')::DATE AS obs_date FROM observations
+  WHERE regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+    AND value IS NOT NULL AND value <> -9999 AND q_flag IS NULL
+)"""
+
+STATION_ELEMENT_COVERAGE_SQL = f"""
+WITH {_EVERY_READING}
+SELECT station_id, year(obs_date)::INTEGER AS year, element, count(DISTINCT obs_date) AS days
+FROM every_reading GROUP BY ALL
+"""
+
+COUNTRY_RECORDS_SQL = f"""
+WITH {_EVERY_READING},
+best AS (
+  SELECT substr(station_id, 1, 2) AS country, * FROM every_reading WHERE element IN ('TMAX', 'PRCP')
+  QUALIFY row_number() OVER (PARTITION BY substr(station_id, 1, 2), element ORDER BY value DESC, station_id, obs_date) = 1
+),
+names AS (
+  SELECT trim(substr(line, 1, 11)) AS station_id, trim(substr(min(line), 42, 30)) AS name FROM station_lines
+  WHERE TRY_CAST(trim(substr(line, 13, 8)) AS DOUBLE) IS NOT NULL GROUP BY 1
+)
+SELECT country, element, station_id, name, obs_date, value / 10.0 AS value FROM best LEFT JOIN names USING (station_id)
+"""
+
+NAMED_STATION_REPORT_SQL = f"""
+WITH {_EVERY_READING},
+named AS (
+  SELECT DISTINCT trim(substr(line, 1, 11)) AS station_id FROM station_lines
+  WHERE TRY_CAST(trim(substr(line, 13, 8)) AS DOUBLE) IS NOT NULL AND contains(lower(trim(substr(line, 42, 30))), 'lake')
+),
+days AS (
+  SELECT station_id, obs_date, max(value) FILTER (element = 'TMAX') AS high, max(value) FILTER (element = 'PRCP') AS rain
+  FROM every_reading SEMI JOIN named USING (station_id) WHERE year(obs_date) = 2017 GROUP BY ALL
+),
+rises AS (SELECT high - lag(high) OVER (PARTITION BY station_id ORDER BY obs_date) AS rise FROM days WHERE high IS NOT NULL)
+SELECT (SELECT count(*) FROM named) AS stations, (SELECT count(DISTINCT station_id) FROM days) AS reporting,
+       (SELECT CASE WHEN max(rise) IS NOT NULL THEN greatest(max(rise), 0) / 10.0 END FROM rises) AS increase_c,
+       count(*) FILTER (high IS NOT NULL AND rain IS NOT NULL) AS pairs,
+       CASE WHEN stddev_pop(high) FILTER (rain IS NOT NULL) > 0 AND stddev_pop(rain) FILTER (high IS NOT NULL) > 0
+            THEN corr(high, rain) END AS r
+FROM days
+"""

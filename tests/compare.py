@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from tessera.plans import lyrics, quiz, ratings, regional, survey, topics, weather
+from tessera.plans import lyrics, quiz, ratings, regional, survey, topics, wages, weather
 from tessera.streaming import observations as stream_obs
 
-MODULES = [weather, regional, quiz, ratings, topics, survey, lyrics, stream_obs]
+MODULES = [weather, regional, quiz, ratings, topics, survey, lyrics, wages, stream_obs]
 TABLES = [
-    "observations", "station_lines", "labour_series", "areas", "election_results", "postal_codes",
+    "observations", "station_lines", "labour_series", "areas", "quarterly_wages", "election_results", "postal_codes",
     "survey_lines", "songs", "rating_lines", "citations", "quiz_links", "quiz_answers",
 ]
 
