@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import top_k
 from tessera.operators.stats import describe_columns
+from tessera.session import WorkTables
 from tessera.sources.ratings import parse_ratings, rejected_rating_lines
 from tessera.sources.tables import read_table
 
@@ -48,3 +52,46 @@ def most_rated_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
         F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating")
     )
     return top_k(per, [F.col("ratings").desc(), F.col("item_id")], k)
+
+
+def _fit_preferences(ratings: DataFrame, mean: float, seed: int):
+    """Factors of users and items for how far a rating lies from the mean."""
+    als = ALS(userCol="user_id", itemCol="item_id", ratingCol="above", rank=8, maxIter=10, regParam=0.3, seed=seed)
+    return als.fit(ratings.withColumn("above", F.col("rating") - mean))
+
+
+def recommend_items(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 7) -> DataFrame:
+    """The k best items for each user among those they have not rated, by factors learnt from all ratings.
+
+    ``test_rmse`` is the error of a model that has not seen a fifth of the ratings, on that
+    fifth; ``mean_rmse`` that of always predicting the mean. Users are asked for in groups
+    by how many items they rated: each group gets enough items to leave k after taking
+    out the rated ones, so the rows in between stay in proportion to the ratings.
+    """
+    with WorkTables(spark, "recommendations") as work:
+        rated = ingest_ratings(spark, data_dir).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+        rated = work.keep(rated.withColumn("held_out", F.pmod(F.xxhash64("user_id", "item_id", F.lit(seed)), F.lit(5)) == 0), "ratings")
+        means = rated.agg(F.avg("rating").alias("all"), F.avg(F.when(~F.col("held_out"), F.col("rating"))).alias("train")).first()
+        errors = {"test_rmse": None, "mean_rmse": None}
+        if means["train"] is not None:
+            predicted = _fit_preferences(rated.filter("not held_out"), means["train"], seed).transform(rated.filter("held_out"))
+            # users and items that the training rows lack are predicted at the mean
+            above = F.col("rating") - means["train"]
+            errors = predicted.agg(F.sqrt(F.avg((above - F.nanvl(F.col("prediction"), F.lit(0.0))) ** 2)).alias("test_rmse"),
+                                   F.sqrt(F.avg(above ** 2)).alias("mean_rmse")).first().asDict()
+        schema = "user_id long, item_id long, above double"
+        found = spark.createDataFrame([], schema)
+        if means["all"] is not None:
+            model = _fit_preferences(rated, means["all"], seed)
+            users = work.keep(rated.groupBy("user_id").agg(F.floor(F.log2(F.count("*"))).alias("size")), "users")
+            groups = [row["size"] for row in users.select("size").distinct().collect()]  # one per power of two
+            found = reduce(DataFrame.union, [
+                model.recommendForUserSubset(users.filter(F.col("size") == size), k + 2 ** (size + 1))
+                .select(F.col("user_id").cast("long"), F.explode("recommendations").alias("r"))
+                .select("user_id", F.col("r.item_id").cast("long").alias("item_id"), F.col("r.rating").cast("double").alias("above"))
+                for size in groups])
+        order = Window.partitionBy("user_id").orderBy(F.desc("above"), "item_id")
+        best = found.join(rated, ["user_id", "item_id"], "left_anti").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        return work.keep(best.select(
+            "user_id", "rank", "item_id", (F.col("above") + F.lit(means["all"]).cast("double")).alias("predicted"),
+            *[F.lit(v).cast("double").alias(name) for name, v in errors.items()]), "recommendations", result=True)

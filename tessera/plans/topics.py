@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.graph import both_directions, connected_components, cooccurrence_pairs, pagerank
 from tessera.operators.relational import top_k
+from tessera.session import WorkTables
 from tessera.sources.citations import citation_topics
 from tessera.sources.tables import read_table, write_table
 
@@ -63,8 +64,8 @@ def major_topic_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _graph(spark: SparkSession, data_dir: str, major_only: bool):
-    baskets = _baskets(_topics(spark, data_dir), major_only)
+def _graph(topics: DataFrame, major_only: bool):
+    baskets = _baskets(topics, major_only)
     vertices = baskets.select(F.col("ui").alias("id")).distinct()
     pairs = cooccurrence_pairs(baskets, "pmid", "ui")
     return vertices, pairs
@@ -72,8 +73,8 @@ def _graph(spark: SparkSession, data_dir: str, major_only: bool):
 
 def topic_components(spark: SparkSession, data_dir: str, major_only: bool = True) -> DataFrame:
     """Each descriptor's connected component, labelled by its smallest UI."""
-    vertices, pairs = _graph(spark, data_dir, major_only)
-    cc = connected_components(vertices, pairs)
+    with WorkTables(spark, "topics") as work:
+        cc = connected_components(*_graph(work.keep(_topics(spark, data_dir), "topics"), major_only))
     return cc.select(F.col("id").alias("ui"), "component")
 
 
@@ -85,18 +86,23 @@ def component_sizes(spark: SparkSession, data_dir: str, major_only: bool = True)
 
 def topic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of every descriptor in the co-occurrence graph (ranks sum to the vertex count)."""
-    vertices, pairs = _graph(spark, data_dir, False)
-    ranks = pagerank(vertices, both_directions(pairs))
-    return ranks.select(F.col("id").alias("ui"), "rank")
+    with WorkTables(spark, "topics") as work:
+        return _ranks(work.keep(_topics(spark, data_dir), "topics"))
+
+
+def _ranks(topics: DataFrame) -> DataFrame:
+    vertices, pairs = _graph(topics, False)
+    return pagerank(vertices, both_directions(pairs)).select(F.col("id").alias("ui"), "rank")
 
 
 def top_ranked_topics(spark: SparkSession, data_dir: str, k: int = 10, ascending: bool = False) -> DataFrame:
     """The k descriptors with the highest (or lowest) PageRank, with their names."""
-    ranks = topic_pagerank(spark, data_dir)
     order = [F.col("rank").asc() if ascending else F.col("rank").desc(), F.col("ui")]
-    top = top_k(ranks, order, k, rank_col="rank_no")
-    names = _topics(spark, data_dir).groupBy("ui").agg(F.min("name").alias("name"))
-    return top.join(names, "ui", "left").select("rank_no", "ui", "name", "rank")
+    with WorkTables(spark, "topics") as work:
+        topics = work.keep(_topics(spark, data_dir), "topics")
+        top = top_k(_ranks(topics), order, k, rank_col="rank_no")
+        names = topics.groupBy("ui").agg(F.min("name").alias("name"))
+        return work.keep(top.join(names, "ui", "left").select("rank_no", "ui", "name", "rank"), "top", result=True)
 
 
 def write_citation_topics(spark: SparkSession, data_dir: str, out_path: str) -> str:

@@ -328,15 +328,14 @@ def constant_panel_yearly_mean(
     spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_PANEL_YEARS
 ) -> DataFrame:
     """Yearly pooled mean over only the stations with a temperature reading in every chosen year."""
-    t = _temperature_readings(spark, data_dir, years)
-    panel = _present_in_all(t, "station_id", "year", years)
-    size = panel.agg(F.count("*").alias("panel_stations"))
-    kept = t.join(panel, "station_id", "left_semi")
-    per_year = kept.groupBy("year").agg(
-        F.count("*").alias("readings"), F.avg(F.col("value") / 10.0).alias("mean_c")
-    )
-    n = size.first()["panel_stations"]
-    return per_year.select("year", F.lit(n).cast("bigint").alias("panel_stations"), "readings", "mean_c")
+    # repeats do not change where a station reports, so the panel needs no deduplication
+    valid = valid_readings(_obs(spark, data_dir), years=years, elements=["TMAX", "TMIN"])
+    panel = _present_in_all(valid.withColumn("year", F.year("obs_date")), "station_id", "year", years)
+    kept = _temperature_readings(spark, data_dir, years).join(panel, "station_id", "left_semi")
+    per_station = kept.groupBy("year", "station_id").agg(F.count("*").alias("n"), F.sum("value").alias("tenths"))
+    # every station of the panel reports in every year, so each year counts the whole panel
+    return per_station.groupBy("year").agg(
+        F.count("*").alias("panel_stations"), F.sum("n").alias("readings"), (F.sum("tenths") / F.sum("n") / 10.0).alias("mean_c"))
 
 
 def stations_in_all_years(
