@@ -25,22 +25,34 @@ from tessera.session import WorkTables
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HEADER = re.compile(rb"([^:\r\n]+): ?([^\r\n]*)\r\n")
+_PAGE = re.compile(r"<urn:page:(-?\d+):")
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str = "1970-01-01T00:00:00Z") -> bytes:
+def record_id(page_id: int | None, digest: str) -> str:
+    """Names a page with its payload, as an id can stand for several versions; a page without an id gets a name of its own."""
+    return f"<{uuid.uuid4().urn}>" if page_id is None else f"<urn:page:{page_id}:{digest}>"
+
+
+def _page_of(record: str | None) -> int | None:
+    found = _PAGE.match(record or "")
+    return int(found[1]) if found else None
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = "1970-01-01T00:00:00Z") -> bytes:
     """A response, or a revisit without a body that names the record with the same payload.
 
     ``Payload-Length`` is an extension field; it keeps the size that a revisit's body would have.
     """
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date),
-              ("WARC-Target-URI", target), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"), ("Payload-Length", len(payload))]
+    digest = payload_digest(payload)
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_id(page_id, digest)), ("WARC-Date", date),
+              ("WARC-Target-URI", target), ("WARC-Payload-Digest", f"sha1:{digest}"), ("Payload-Length", len(payload))]
     if refers_to is not None:
-        fields += [("WARC-Refers-To", f"<urn:page:{refers_to}>"), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
+        fields += [("WARC-Refers-To", record_id(refers_to, digest)), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
         payload = b""
     fields.append(("Content-Length", len(payload)))
     head = "".join(f"{k}: {v}\r\n" for k, v in fields)
@@ -110,20 +122,22 @@ def write_bundles(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, f
     ``folder`` must be one that all executors share; a bundle appears under its name only
     when complete.
 
-    A null html is an empty payload, a null url an empty one. Rows without an id are left
-    out, as nothing could refer to them. Rows that repeat an id each get a record. An
-    empty table writes nothing; other columns are ignored.
+    A null html is an empty payload, a null url an empty one. Rows that repeat an id each
+    get a record, and only those with the shared payload are revisits. Rows without an id
+    get records too, with a null ``page_id`` in the index; they can revisit a page, but
+    none revisits them. An empty table writes nothing; other columns are ignored.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).filter("page_id is not null")
-    digest = F.sha2("html", 256)
+                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+    rows = rows.withColumn("digest", F.sha2("html", 256))
     large = F.octet_length("html") >= least_revisit_bytes
     with WorkTables(pages.sparkSession, "warc-bundles") as work:
         # only digests cross the shuffle; the pages that revisit another are found before any html moves
-        digests = work.keep(rows.filter(large).select("page_id", digest.alias("digest")), "digests")
-        latest = work.keep(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n"), "latest")
-        revisits = digests.join(latest, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
-        typed = rows.join(work.keep(revisits, "revisits"), "page_id", "left")
+        digests = work.keep(rows.filter(large).select("page_id", "digest"), "digests")
+        latest = work.keep(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1 and refers_to is not null").drop("n"), "latest")
+        revisits = digests.join(latest, "digest").filter("not page_id <=> refers_to").select(
+            F.col("page_id").alias("own_id"), F.col("digest").alias("own_digest"), "refers_to").distinct()
+        typed = rows.join(work.keep(revisits, "revisits"), F.col("page_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")), "left")
 
         def run(batches):
             store, base = _store(folder)
@@ -170,9 +184,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 rows, size = [], 0
                 for _, _, fields, body in read_bundle(path):
-                    refers = fields.get("WARC-Refers-To")
-                    rows.append({"page_id": int(fields["WARC-Record-ID"][10:-1]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-                                 "refers_to": int(refers[10:-1]) if refers else None, "payload_bytes": int(fields["Payload-Length"]),
+                    rows.append({"page_id": _page_of(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
+                                 "refers_to": _page_of(fields.get("WARC-Refers-To")), "payload_bytes": int(fields["Payload-Length"]),
                                  "payload_digest": fields["WARC-Payload-Digest"][5:], "body": body})
                     size += len(body)
                     if size > 8 << 20:

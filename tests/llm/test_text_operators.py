@@ -189,6 +189,17 @@ def test_bundles_round_trip(spark, tmp_path):
     assert read_record(place.path, place.frame, place.offset)[1].decode() == "long " * 50_000
 
 
+def test_bundles_keep_every_version_of_a_page(spark, tmp_path):
+    pages = [(1, "old"), (1, "new"), (1, "old"), (2, "old"), (None, "new"), (None, "alone"), (None, "twice"), (None, "twice")]
+    index = write_bundles(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string"), str(tmp_path))
+    rows = read_bundles(index).collect()
+    digests = {payload_digest(h.encode()): h for _, h in pages}
+    assert index.count() == len(pages)
+    assert Counter((r.page_id, digests[r.payload_digest], r.refers_to, r.body.decode()) for r in rows) == Counter([
+        (1, "old", 2, ""), (1, "old", 2, ""), (1, "new", None, "new"), (2, "old", None, "old"), (None, "new", 1, ""),
+        (None, "alone", None, "alone"), (None, "twice", None, "twice"), (None, "twice", None, "twice")])
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://A.com/x", "http://www.bad.com/en/1?q#f", "ftp://casinowin.org/a", "http://daily-news.org/", "no address", None, "http://notbad.org/en/"]
     rules = [UrlRule("allow", "com", "/"), UrlRule("block", "bad.com", "/en/"), UrlRule("block", "bad.org", "/")]
