@@ -59,15 +59,20 @@ class QualityModel:
 
 
 def fit_quality(labelled: DataFrame, label_column: str = "quality", text_column: str = "text", most_rows: int = 6_000,
-                dimensions: int = 32) -> QualityModel:
+                dimensions: int = 32, hash_column: str | None = None) -> QualityModel:
     """Latent semantic vectors of labelled documents.
 
-    At most about ``most_rows`` rows are used, chosen by a hash of the text, so what is
-    sent to every task stays under 1 MB. Rows without a label are ignored.
+    At most about ``most_rows`` different texts are used, chosen by a hash of the text, so
+    what is sent to every task stays under 1 MB. A repeated text counts once, with the mean
+    of its labels. Rows without a label or a text are ignored.
+
+    ``hash_column`` can name a column with the texts' xxhash64. When labels were joined to
+    the texts, one computed before the join spares moving all texts only to count them.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("y")).filter("y is not null")
-    share = min(1.0, most_rows / max(1, rows.count()))
-    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    key = F.col(hash_column) if hash_column else F.xxhash64(F.col(text_column).cast("string"))
+    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("y"), key.alias("key")).filter("y is not null and text is not null")
+    share = min(1.0, most_rows / max(1, rows.select("key").distinct().count()))
+    rows = rows.filter(F.pmod("key", F.lit(1 << 52)) < int(share * (1 << 52))).groupBy("text").agg(F.avg("y").alias("y"))
     measured = with_text_columns(rows, "text", "terms array<float>", lambda own: [list(text_terms(own))]).select("y", "terms").toArrow()
     n = measured.num_rows
     if n == 0:

@@ -40,13 +40,13 @@ def _labelled(spark: SparkSession, data_dir: str, folds: int, held_out: int) ->
     """All documents with ``held_out``, and those that labels may be learnt from."""
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == held_out
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", fold.alias("held_out"))
-    return documents, documents.filter("not held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+    return documents, documents.filter("not held_out").withColumn("text_hash", F.xxhash64("text")).join(read_table(spark, data_dir, "labels"), "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score per document, learnt from four fifths of the labels."""
     documents, labelled = _labelled(spark, data_dir, 5, 0)
-    scored = score_quality(documents, fit_quality(labelled))
+    scored = score_quality(documents, fit_quality(labelled, hash_column="text_hash"))
     return scored.select("doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -133,6 +133,14 @@ def test_scores_learn_held_out_labels(spark):
     assert np.mean([(r.quality_score >= 0.5) == bool(r.quality) for r in good]) > 0.95
 
 
+def test_quality_sample_is_bounded(spark):
+    rows = [(None, 1)] * 2000 + [(f"text {i} {'x' * i}", 1) for i in range(400)] + [(f"text {i % 400} {'x' * (i % 400)}", 0) for i in range(4000)]
+    labelled = spark.createDataFrame(rows, "text string, quality int")
+    assert 50 < len(fit_quality(labelled, most_rows=100).labels) < 150
+    labels = fit_quality(labelled).labels
+    assert len(labels) == 400 and np.allclose(labels, 1 / 11)
+
+
 def test_scores_of_odd_rows(spark, texts):
     none = spark.createDataFrame([], "text string, toxic int, quality int")
     rows = score_toxicity(_docs(spark, texts), fit_toxicity(none)).collect()
