@@ -2,6 +2,7 @@
 
 ``STAGES`` lists (name, function); a function takes (spark, docs, sf_dir) and returns
 a DataFrame. Between stages the documents are written as Parquet and read again.
+The first stage numbers the rows (``row_id``), as a ``doc_id`` can be null or repeated.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from tessera.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity under 0.7, by a model of the labelled ones."""
+    """Documents with a toxicity under 0.7, by a model of the labelled ones, with their ``row_id``."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, model).filter("toxicity < 0.7").select(docs.columns)
+    return score_toxicity(docs, model).filter("toxicity < 0.7").select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, by five-word shingles."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs, id_column="row_id").filter("not kept").select(F.col("doc_id").alias("row_id"))
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return take_mix(docs, mix_sources(docs))
+    return take_mix(docs, mix_sources(docs, id_column="row_id"), id_column="row_id")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,9 +152,13 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
                    F.array().cast("array<bigint>")).alias("shards"))
 
 
-def take_mix(documents: DataFrame, mixed: DataFrame, seed: int = 7) -> DataFrame:
-    """The rows of ``documents``, as often as ``mixed`` takes them, shard by shard in random order."""
-    taken = mixed.select("doc_id", F.posexplode("shards").alias("__time", "__shard"))
-    order = F.xxhash64("doc_id", "__time", F.lit(seed))
-    rows = documents.join(taken, "doc_id").repartition("__shard", F.pmod(order, F.lit(8))).sortWithinPartitions("__shard", order)
+def take_mix(documents: DataFrame, mixed: DataFrame, seed: int = 7, id_column: str = "doc_id") -> DataFrame:
+    """The rows of ``documents``, as often as ``mixed`` takes them, shard by shard in random order.
+
+    ``id_column`` is the one that the mix was made with. It must tell all rows apart; where
+    ids can be null or repeated, use a row number that was written with the documents.
+    """
+    taken = mixed.select(F.col("doc_id").alias("__id"), F.posexplode("shards").alias("__time", "__shard"))
+    order = F.xxhash64("__id", "__time", F.lit(seed))
+    rows = documents.join(taken, F.col(id_column) == F.col("__id")).repartition("__shard", F.pmod(order, F.lit(8))).sortWithinPartitions("__shard", order)
     return rows.select(*documents.columns)
