@@ -33,9 +33,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark passage."""
-    found = benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.filter(F.size("passages") == 0).select(docs.columns)
+    """Documents without any benchmark passage of 10 words.
+
+    Items with fewer words are often common words or phrases, so they count only where
+    they cover more than half of a document.
+    """
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0))
+    items = read_table(spark, sf_dir, "benchmark").withColumn("n_words", n_words)
+    found = benchmark_passages(docs, items.filter("n_words >= 10"), window=10)
+    clean = found.filter(F.size("passages") == 0).select(docs.columns)
+    short = items.filter("n_words between 1 and 9")
+    if short.isEmpty():
+        return clean
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return benchmark_passages(clean, short, window=10).filter(2 * covered <= F.col("n_words")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

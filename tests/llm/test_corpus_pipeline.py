@@ -21,3 +21,11 @@ def test_null_and_repeated_ids_stay_once(spark, tmp_path):
             docs = work.keep(stage(spark, docs, str(tmp_path)), f"stage-{k}")
         # one source gives all its words, so the mix takes each document once
         assert Counter(r.text for r in docs.collect()) == Counter(_text(t) for t in "abcde")
+
+
+def test_short_benchmark_items_drop_only_their_copies(spark, tmp_path):
+    items = [(1, "Yes"), (2, "what is a0"), (3, _text("q")), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "yes " + _text("a")), (2, "What is a0? Yes!"), (3, _text("b") + " " + " ".join(_text("q").split()[5:15])), (4, None), (5, "yes " * 12 + _text("c"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {1, 4, 5}
