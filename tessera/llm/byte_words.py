@@ -55,7 +55,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of several texts; those of text ``i`` are at ``first[i]`` to ``first[i + 1]``."""
 
-    data: np.ndarray  #: lower-cased bytes of all texts, each followed by a line feed
+    data: np.ndarray  #: bytes of all texts (lower-cased on request), each followed by a line feed
     starts: np.ndarray  #: byte position at which each word starts
     ends: np.ndarray
     first: np.ndarray
@@ -73,9 +73,10 @@ def _table_size(n: int) -> int:
     return 1 << max(20, (n - 1).bit_length())
 
 
-def words_of(texts: list[bytes], kind: np.ndarray) -> Words:
-    """Finds the words of UTF-8 ``texts``; ``kind`` is ``SPACED`` or ``LETTERS``."""
-    data = LOWER[np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)]
+def words_of(texts: list[bytes], kind: np.ndarray, lower: bool = True) -> Words:
+    """Finds the words of UTF-8 ``texts``; ``kind`` is ``SPACED`` or ``LETTERS``; A-Z count as a-z if ``lower``."""
+    data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
+    data = LOWER[data] if lower else data
     text_starts = np.zeros(len(texts) + 1, dtype=np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=text_starts[1:])
     inside = np.zeros(len(data) + 2, dtype=np.int8)

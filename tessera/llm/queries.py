@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chat_examples import chat_examples, read_examples
 from tessera.llm.decontamination import benchmark_passages
 from tessera.llm.mixing import mix_sources
+from tessera.llm.manifest import document_leaf, fold_proof, merkle_manifest, proof_digest
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.periodic_runs import collapse_runs
+from tessera.llm.personal_data import find_personal_data
 from tessera.llm.quality_rules import apply_quality_rules
 from tessera.llm.quality_votes import fit_quality, score_quality
 from tessera.llm.token_files import read_token_files, write_token_files
@@ -106,3 +109,33 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights 5, 2, 1 takes."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data per document: counts of the plain forms by kind, and where every span stands."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = F.filter("personal_data", lambda s: s["plain"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(plain), 256).alias("base_sha256"), listed("personal_data").alias("spans"))
+
+
+def checked_manifest(documents: DataFrame, received: dict[str, Column]) -> DataFrame:
+    """A manifest of ``documents`` by language, and whether each document still fits it after ``received`` replaces columns."""
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    arrived = document_leaf(*[received.get(c, F.col(c)) for c in fields])
+    manifest = merkle_manifest(documents.select("doc_id", "lang", document_leaf(*map(F.col, fields)).alias("leaf"), arrived.alias("arrived")), "lang", "doc_id")
+    folded = manifest.withColumn("folded_root", fold_proof(F.col("arrived"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, its periodic runs: how many, the one with most repeats, and digests of all runs and of the text without them."""
+    found = collapse_runs(documents.select("doc_id", "text"))
+    longer = lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best)
+    best = found.withColumn("best", F.aggregate("runs", F.get("runs", F.lit(0)), longer))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return best.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                       F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
