@@ -19,18 +19,15 @@ RECORD_SCHEMA = "PMID STRUCT<_VALUE: BIGINT>, " + DESCRIPTOR_SCHEMA
 
 
 def read_citation_files(spark: SparkSession, paths) -> DataFrame:
-    """Reads XML files of ``MedlineCitation`` records into (pmid, file_name, descriptor array)."""
-    df = (
-        spark.read.format("xml")
-        .option("rowTag", "MedlineCitation")
-        .schema(RECORD_SCHEMA)
-        .load(paths)
-    )
-    return df.select(
-        F.col("PMID._VALUE").alias("pmid"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("MeshHeadingList.MeshHeading.DescriptorName").alias("descriptors"),
-    )
+    """Reads XML files of ``MedlineCitation`` records into (pmid, file_name, descriptor array).
+
+    The closing tag ends a piece of text, so tasks share a large file record by record.
+    """
+    end = "</MedlineCitation>"
+    pieces = spark.read.option("lineSep", end).text(paths).select(
+        F.regexp_extract("value", r"(?s)<MedlineCitation[\s>].*", 0).alias("record"), F.col("_metadata.file_name").alias("file_name"))
+    parsed = pieces.filter("record != ''").select("file_name", F.from_xml(F.concat("record", F.lit(end)), RECORD_SCHEMA).alias("r"))
+    return parsed.select(F.col("r.PMID._VALUE").alias("pmid"), "file_name", F.col("r.MeshHeadingList.MeshHeading.DescriptorName").alias("descriptors"))
 
 
 def descriptor_occurrences(citations: DataFrame) -> DataFrame:
