@@ -391,12 +391,13 @@ def match_results_to_areas_by_text(spark: SparkSession, data_dir: str) -> DataFr
     """Every (result, area) whose area title contains the county name and the state code.
 
     Containment is matched through the substrings of each title (an equi-join),
-    not a nested loop over all pairs.
+    not a nested loop over all pairs. Titles find the state codes in them first, so the
+    many counties of one name meet only the titles with their own state.
     """
     areas = _areas(spark, data_dir).select("area_code", "area_text")
     res = _results(spark, data_dir).select("id", "county_name", "state_abbr")
-    pairs = containment_join(areas, "area_text", res, "county_name")
-    return pairs.filter(F.col("area_text").contains(F.col("state_abbr"))).select(
+    by_state = containment_join(areas, "area_text", res.select("state_abbr").distinct(), "state_abbr")
+    return containment_join(by_state, "area_text", res, "county_name", keys=["state_abbr"]).select(
         "id", "area_code", "area_text", "county_name", "state_abbr"
     )
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import NotConvergedError, connected_components, pagerank
+from tessera.operators import graph
+from tessera.operators.graph import NotConvergedError, connected_components, cooccurrence_pairs, pagerank
 from tessera.operators.models import class_report, hash_split
 from tessera.operators.relational import containment_join, top_k, unique_key_join
 from tessera.operators.stats import correlation_matrix, describe_columns, histogram
@@ -156,3 +158,34 @@ def test_connected_components_few_rounds_on_a_long_chain(spark):
     pdf = spark.createDataFrame([(order[i], order[i + 1]) for i in range(999)], "a string, b string")
     got = connected_components(vdf, pdf, max_rounds=20).collect()
     assert {r["component"] for r in got} == {"v00000"} and len(got) == 1000
+
+
+def test_hubs_are_dealt_into_parts(spark, monkeypatch):
+    """Components and ranks don't depend on how a hub's edges are dealt, and no part holds much more than its share."""
+    ids = [f"v{i:04d}" for i in range(600)]
+    pairs = [("v0300", v) for v in ids[:500] if v != "v0300"] + [("v0501", "v0502")]
+    vertices = spark.createDataFrame([(v,) for v in ids], "id string")
+    edges = spark.createDataFrame([e for a, b in pairs for e in ((a, b, 1), (b, a, 1))], "src string, dst string, weight bigint")
+    want = {r.id: r.rank for r in pagerank(vertices, edges).collect()}
+    labels = {v: "v0000" if v < "v0500" else "v0501" if v == "v0502" else v for v in ids}
+    find = graph.find_hubs
+    monkeypatch.setattr(graph, "find_hubs", lambda edges, key: find(edges, key, per_part=50))
+    assert {r.id: r.component for r in connected_components(vertices, spark.createDataFrame(pairs, "a string, b string")).collect()} == labels
+    assert {r.id: r.rank for r in pagerank(vertices, edges).collect()} == pytest.approx(want)
+    hubs = graph.find_hubs(edges, "src")
+    assert [tuple(r) for r in hubs.collect()] == [("v0300", 10)]
+    sizes = [r["count"] for r in graph._dealt(edges, "src", "dst", hubs).filter("src = 'v0300'").groupBy("part").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 100
+
+
+def test_large_baskets_are_paired_in_blocks(spark):
+    rng = random.Random(11)
+    held = {(b, rng.randrange(n)) for b, n in ((1, 90), (2, 5), (3, 40)) for _ in range(n)}
+    baskets = spark.createDataFrame(sorted(held), "basket int, item int")
+    want = {}
+    for b1, x in held:
+        for b2, y in held:
+            if b1 == b2 and x < y:
+                want[x, y] = want.get((x, y), 0) + 1
+    for per_block in (500, 7):
+        assert {(r.a, r.b): r.weight for r in cooccurrence_pairs(baskets, "basket", "item", per_block).collect()} == want

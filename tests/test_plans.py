@@ -5,10 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
-from tessera.plans import weather
+from tessera.plans import lyrics, weather
 from tessera.plans.sql import reference_sql
 from tests.compare import report
 
@@ -37,3 +38,10 @@ def test_year_and_element_filters_reach_the_scan(spark, data_root, fn):
     assert any("In(element" in line or "EqualTo(element" in line for line in scans)
     read = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema") and "obs_date" in line]
     assert read and all("m_flag" not in line for line in read)
+
+
+@pytest.mark.parametrize("report", [lyrics.genre_vocabulary_size, lyrics.top_word_per_genre, lyrics.genre_marker_phrases])
+def test_lyrics_are_never_shuffled(spark, data_root, report):
+    plan = _plan(report(spark, os.path.join(data_root, "sf0.001")))
+    exchanges = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part)]
+    assert exchanges and not any("lyrics#" in part or "tokens#" in part for part in exchanges)
