@@ -61,6 +61,10 @@ def hypergeometric(u: Column, population: Column, marked: Column, drawn: Column)
                          mode.cast("long").alias("mode")), pick)
 
 
+#: Pieces of a source that are put in random order in one task; blocks grow with the source beyond that.
+MOST_BLOCKS = 100_000
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
     """Adds ``target`` to (source, source_size): the words that each source gives to the mix.
 
@@ -107,22 +111,23 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     comes within half a document of its target.
 
     Null and empty texts have size 0. A null source is a source of its own. Rows without an
-    id, and rows that repeat one with equal sizes, are taken alike. An empty table gives an
-    empty result; other columns are ignored.
+    id are told apart by where they were read. An empty table gives an empty result; other
+    columns are ignored.
     """
     size = F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     work = WorkTables(documents.sparkSession, "mix")
-    sized = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), size.alias("size"))
+    sized = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), size.alias("size"), F.monotonically_increasing_id().alias("__row"))
     # each table is used several times; texts are read once
     sized = work.keep(sized, "sizes", result=True)
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / block_documents).alias("n_blocks"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.least(F.ceil(F.count("*") / block_documents), F.lit(MOST_BLOCKS)).alias("n_blocks"))
     sources = source_targets(totals, weights, most_repeats)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0).cast("long")
     sources = sources.withColumn("passes", passes).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
     sources = sources.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
     sources = work.keep(sources, "sources", result=True)
 
-    block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("n_blocks"))
+    key = F.when(F.col("doc_id").isNull(), F.col("__row")).otherwise(F.xxhash64("doc_id"))
+    block = F.pmod(F.xxhash64(key, F.lit(seed)), F.col("n_blocks"))
     placed = sized.join(sources.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source"))).withColumn("block", block)
     blocks = placed.groupBy("place", "block", "passes", "rest").agg(F.sum("size").alias("block_size"))
     shuffled = Window.partitionBy("place").orderBy(F.xxhash64("place", "block", F.lit(seed)), "block")
@@ -143,7 +148,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
 
     chosen = placed.join(taken, ["place", "block"], "left")
     # only a block that is taken in part needs its documents in order
-    inside = Window.partitionBy("place", "block").orderBy(F.xxhash64("doc_id", F.lit(seed + 2)), "doc_id")
+    inside = Window.partitionBy("place", "block").orderBy(F.xxhash64(key, F.lit(seed + 2)), "doc_id", "__row").rowsBetween(Window.unboundedPreceding, 0)
     reached = F.sum("size").over(inside) - F.col("size") / 2
     last = (F.col("part") > 0) & (reached <= F.col("part"))
     return chosen.withColumn("last", last).select(
@@ -152,13 +157,15 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
                    F.array().cast("array<bigint>")).alias("shards"))
 
 
-def take_mix(documents: DataFrame, mixed: DataFrame, seed: int = 7, id_column: str = "doc_id") -> DataFrame:
+def take_mix(documents: DataFrame, mixed: DataFrame, seed: int = 7, id_column: str = "doc_id", piece_documents: int = 50_000) -> DataFrame:
     """The rows of ``documents``, as often as ``mixed`` takes them, shard by shard in random order.
 
     ``id_column`` is the one that the mix was made with. It must tell all rows apart; where
     ids can be null or repeated, use a row number that was written with the documents.
+    A shard is cut into pieces of about ``piece_documents`` rows, each in an order of its own.
     """
+    pieces = max(8, documents.count() // piece_documents)
     taken = mixed.select(F.col("doc_id").alias("__id"), F.posexplode("shards").alias("__time", "__shard"))
     order = F.xxhash64("__id", "__time", F.lit(seed))
-    rows = documents.join(taken, F.col(id_column) == F.col("__id")).repartition("__shard", F.pmod(order, F.lit(8))).sortWithinPartitions("__shard", order)
+    rows = documents.join(taken, F.col(id_column) == F.col("__id")).repartition("__shard", F.pmod(order, F.lit(pieces))).sortWithinPartitions("__shard", order)
     return rows.select(*documents.columns)

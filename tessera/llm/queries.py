@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score per document, learnt from two thirds of the labels."""
     documents, labelled = _labelled(spark, data_dir, 3, 1)
-    scored = score_toxicity(documents, fit_toxicity(labelled))
+    scored = score_toxicity(documents, fit_toxicity(labelled, hash_column="text_hash"))
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -88,14 +89,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block per page, by its address."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, fit_url_model(pages)).select("page_id", "host", "path", "rule", "verdict")
+    pages = read_table(spark, data_dir, "pages")
+    model = fit_url_model(pages, text_column="html")
+    return filter_urls(pages.select("page_id", "url"), model).select("page_id", "host", "path", "rule", "verdict")
 
 
-def tokenized(documents: DataFrame) -> DataFrame:
+def tokenized(documents: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """Writes token files of ``documents`` under the checkpoint area; (doc_id, start, n_tokens, ids_crc32) read back."""
     spark = documents.sparkSession
-    written = write_token_files(documents, work_dir(spark, "tokens"), tokenizer_path()).persist()
+    written = write_token_files(documents, work_dir(spark, "tokens"), tokenizer_path(), order=order).persist()
     return read_token_files(spark, written, "doc_id long, n_tokens long, ids_crc32 long",
                             lambda id_, ids: (id_, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))).select("doc_id", "start", "n_tokens", "ids_crc32")
 

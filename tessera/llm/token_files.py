@@ -1,6 +1,6 @@
 """Token ids in binary files: frequency-ranked, byte-aligned, with separate control bytes.
 
-A file holds the documents of one id range. Its tokens are replaced by their rank in
+A file holds consecutive documents of an order, such as that of their ids. Its tokens are replaced by their rank in
 the file's own frequency order, so common tokens take one byte. Ranks are stored with
 1 to 4 bytes each; the lengths stand in control bytes of their own, four to a byte, so
 a reader finds every number by table lookup and running sums, without a loop.
@@ -15,14 +15,15 @@ from __future__ import annotations
 import os
 import uuid
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,41 +141,54 @@ def _encoder(path: str, most_words: int = 1_000_000) -> Callable[[list[str]], li
     return encode
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2, id_column: str = "doc_id",
-                      text_column: str = "text", files: int | None = None) -> DataFrame:
-    """Writes all documents' token ids under ``folder``; returns (path, first_id, n_documents, n_tokens) per file.
+def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2, id_column: str = "doc_id", text_column: str = "text",
+                      order: Sequence[Column] | None = None, files: int | None = None, file_tokens: int = 1 << 25) -> DataFrame:
+    """Writes all documents' token ids under ``folder``; returns (path, task, part, n_documents, n_tokens) per file.
 
-    Documents are ordered by id within and across files; each ends with ``end_id``.
-    ``folder`` must be one that all executors share. A file appears under its name only
-    when complete, so a task that is run again leaves no half file behind.
+    Documents are ordered within and across files by the columns ``order``, by default by id;
+    each ends with ``end_id``. ``folder`` must be one that all executors share. A task closes a
+    file at about ``file_tokens`` and starts another, so memory doesn't grow with the
+    table. A file appears under its name only when complete, so a task that is run again
+    leaves no half file behind.
 
     Null and empty texts give only ``end_id``. Rows without an id come first, under the
-    smallest 64-bit number. Rows that repeat an id stand side by side. An empty table
-    writes no file; other columns are ignored.
+    smallest 64-bit number. Rows that repeat an id stand side by side, by a hash of their
+    text. An empty table writes no file; other columns are ignored.
     """
-    lowest = F.lit(-(1 << 63))
-    rows = documents.select(F.coalesce(F.col(id_column).cast("long"), lowest).alias("id"), F.col(text_column).cast("string").alias("text"))
-    rows = (rows.repartitionByRange(files, "id") if files else rows.repartitionByRange("id")).sortWithinPartitions("id")
+    rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("id"), F.col(text_column).cast("string").alias("text"),
+                            *[c.alias(f"by{i}") for i, c in enumerate(order or ())])
+    by = [f"by{i}" for i in range(len(order))] if order else ["id", "by"]
+    rows = rows if order else rows.withColumn("by", F.xxhash64("text"))
+    rows = (rows.repartitionByRange(files, *by) if files else rows.repartitionByRange(*by)).sortWithinPartitions(*by)
 
     def run(batches):
-        encode, end, ids, counts, parts = _encoder(tokenizer_file), np.array([end_id], np.uint32 if end_id > 65535 else np.uint16), [], [], []
+        encode, end = _encoder(tokenizer_file), np.array([end_id], np.uint32 if end_id > 65535 else np.uint16)
+        task, part, ids, counts, parts = TaskContext.get().partitionId(), 0, [], [], []
+
+        def closed() -> pa.RecordBatch:
+            store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+            store.create_dir(base, recursive=True)
+            name = f"{task:06d}-{part:04d}-{uuid.uuid4().hex}.tokens"
+            with store.open_output_stream(f"{base}/{name}.part") as out:
+                out.write(write_shard(ids, counts, np.concatenate(parts)))
+            store.move(f"{base}/{name}.part", f"{base}/{name}")
+            return pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "task": [task], "part": [part], "n_documents": [len(ids)], "n_tokens": [sum(counts)]})
+
+        held = 0
         for batch in batches:
-            ids += batch.column(0).to_pylist()
-            for _, texts in text_blocks(batch.column(1), 4 << 20):
+            for row, texts in text_blocks(batch.column(1), min(4 << 20, 4 * file_tokens)):
+                ids += batch.column(0).slice(row, len(texts)).to_pylist()
                 for own in encode([t.decode() for t in texts]):
                     counts.append(len(own) + 1)
                     parts += [own.astype(np.uint16) if own.size == 0 or own.max() < 65536 else own, end]
+                    held += len(own) + 1
+                if held >= file_tokens:
+                    yield closed()
+                    part, ids, counts, parts, held = part + 1, [], [], [], 0
         if ids:
-            store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-            store.create_dir(base, recursive=True)
-            path = f"{base}/{ids[0] + (1 << 63):020d}-{uuid.uuid4().hex}.tokens"
-            with store.open_output_stream(f"{path}.part") as out:
-                out.write(write_shard(ids, counts, np.concatenate(parts)))
-            store.move(f"{path}.part", path)
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{path.rsplit('/', 1)[1]}"], "first_id": [ids[0]],
-                                              "n_documents": [len(ids)], "n_tokens": [sum(counts)]})
+            yield closed()
 
-    return rows.mapInArrow(run, "path string, first_id long, n_documents long, n_tokens long")
+    return rows.select("id", "text").mapInArrow(run, "path string, task long, part long, n_documents long, n_tokens long")
 
 
 def read_token_files(spark: SparkSession, written: DataFrame, schema: str, compute: Callable[[int, np.ndarray], tuple]) -> DataFrame:
@@ -184,7 +198,7 @@ def read_token_files(spark: SparkSession, written: DataFrame, schema: str, compu
     each, is put in order on the driver.
     """
     files, before = [], 0
-    for row in sorted(written.collect(), key=lambda r: (r["first_id"], r["path"])):
+    for row in sorted(written.collect(), key=lambda r: (r["task"], r["part"])):
         files.append((row["path"], before))
         before += row["n_tokens"]
     listed = spark.createDataFrame(files, "path string, before long").repartition(max(1, len(files)), "path")

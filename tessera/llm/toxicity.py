@@ -166,18 +166,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(labelled: DataFrame, label_column: str = "toxic", text_column: str = "text", most_rows: int = 12_000,
-                 most_entries: int = 5_000, least_documents: int = 3, least_weight: float = 2.5) -> ToxicityModel:
+                 most_entries: int = 5_000, least_documents: int = 3, least_weight: float = 2.5, hash_column: str | None = None) -> ToxicityModel:
     """Learns words, word beginnings and the score's curve from labelled documents.
 
-    At most about ``most_rows`` rows are used, chosen by a hash of the text, so the
-    choice doesn't depend on order and copies count once. Two thirds of them teach
-    the lexicon, the rest the curve. Rows without a label are ignored; without any
-    toxic or any clean row the built-in lexicon and a default curve are used.
+    At most about ``most_rows`` different texts are used, chosen by a hash of the text, so
+    the choice doesn't depend on order. A repeated text counts once, as toxic if at least half
+    of its labels say so. Two thirds of the texts teach the lexicon, the rest the curve. Rows
+    without a label are ignored; without any toxic or any clean row the built-in lexicon
+    and a default curve are used. ``hash_column`` can name a column with the texts' xxhash64,
+    which spares moving all texts only to count them.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("y")).filter("y is not null and text is not null")
-    share = min(1.0, most_rows / max(1, rows.count()))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    rows = rows.filter(place < int(share * 1_000_000)).dropDuplicates(["text"]).withColumn("teach", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) > 0).persist()
+    key = F.col(hash_column) if hash_column else F.xxhash64(F.col(text_column).cast("string"))
+    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("y"), key.alias("key")).filter("y is not null and text is not null")
+    share = min(1.0, most_rows / max(1, rows.select("key").distinct().count()))
+    rows = rows.filter(F.pmod("key", F.lit(1 << 52)) < int(share * (1 << 52))).groupBy("text").agg((F.avg("y") >= 0.5).cast("int").alias("y")).withColumn("teach", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) > 0).persist()
     lexicon = built_in_lexicon()
     taught = rows.filter("teach")
     toxic, clean = (taught.filter(F.col("y") == y).count() for y in (1, 0))

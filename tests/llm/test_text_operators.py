@@ -18,9 +18,9 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.quality_rules import apply_quality_rules
 from tessera.llm.quality_votes import fit_quality, score_quality
 from tessera.llm.queries import chat_digests, tokenized, tokenizer_path
-from tessera.llm.token_files import decode_numbers, encode_numbers, read_shard, write_shard
+from tessera.llm.token_files import decode_numbers, encode_numbers, read_shard, write_shard, write_token_files
 from tessera.llm.toxicity import GRAMMAR, INSULT, NEGATION, TARGET, fit_toxicity, score_toxicity
-from tessera.llm.url_filter import UrlRule, filter_urls, fit_url_model
+from tessera.llm.url_filter import UrlRule, divide, filter_urls, fit_url_model
 from tessera.llm.warc_bundles import payload_digest, read_bundles, read_record, write_bundles
 
 WORDS = [f"{a}{b}" for a in "ka lo mi nu pe ra si to vu".split() for b in "ban del fir gom hus".split()]
@@ -218,6 +218,33 @@ def test_url_rules_and_words(spark):
         ("daily-news.org", "/", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("notbad.org", "/en/", None, "allow")]
 
 
+def test_divisions_match_brute_force():
+    rng = random.Random(12)
+    counts = {"ab": 50, "a": 3, "b": 9, "ba": 200, "bab": 7, "abab": 2}
+    total = 400
+
+    def cost(parts):
+        return sum(np.log(total / counts[p]) if p in counts else np.log(total) + 4 * len(p) for p in parts)
+
+    for _ in range(300):
+        name = "".join(rng.choice("abc") for _ in range(rng.randrange(1, 9)))
+        known = [(i, n, counts[name[i : i + n]]) for i in range(len(name)) for n in range(1, len(name) - i + 1) if name[i : i + n] in counts]
+        ways = [[name[i:j] for i, j in zip([0, *cuts], [*cuts, len(name)])] for mask in range(1 << (len(name) - 1))
+                for cuts in [[k + 1 for k in range(len(name) - 1) if mask >> k & 1]]]
+        found = divide(name, known, total)
+        assert "".join(found) == name and np.isclose(cost(found), min(map(cost, ways)))
+
+
+def test_joined_names_are_split_at_any_frequency(spark):
+    """Invented sites; a site's own pages repeat its name."""
+    text = "<p>Middlesex is in the middle</p>"
+    for copies in (1, 1000):
+        rows = [("http://casinowin.org/a", "casinowin casinowin")] * copies + [("http://weightlosspills.org/", None), ("http://middlesex.org/", text), ("http://other.org/", text)]
+        pages = spark.createDataFrame(rows, "url string, html string")
+        verdicts = filter_urls(pages, fit_url_model(pages, text_column="html"), []).select("host", "verdict").distinct().collect()
+        assert {r.host: r.verdict for r in verdicts} == {"casinowin.org": "block", "weightlosspills.org": "block", "middlesex.org": "allow", "other.org": "allow"}
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(8)
     rows = [(i, "w " * rng.randrange(20, 60), rng.choice(["a", "b", "b", "b", None]), "old") for i in range(2000)] + [(5000, None, "d", ""), (5001, "", "a", "")]
@@ -238,6 +265,24 @@ def test_mix_reaches_targets(spark):
     assert len(shards) == 32
 
 
+def test_sources_without_ids_come_near_their_targets(spark):
+    """Two of three sources have no ids; all their documents are alike."""
+    rows = [(None if s != "c" else i, "w " * 40, s) for i in range(500) for s in ("a", "b", "b", "c")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, sizes = Counter(), {"a": 20_000, "b": 40_000, "c": 20_000}
+    for r in mixed:
+        taken[r.source] += r.size * len(r.shards)
+    # weights 5, 2 and 1 of 80,000 words: none reaches three times its source
+    assert {r.source: (r.source_size, r.target) for r in mixed} == {s: (n, 10_000.0 * w) for (s, n), w in zip(sizes.items(), (5, 2, 1))}
+    assert all(abs(taken[s] - 10_000 * w) <= 40 for s, w in zip("abc", (5, 2, 1)))
+
+
+def test_token_files_close_at_their_size(spark, texts, tmp_path):
+    docs = _docs(spark, [(None, t) for _, t in texts] * 3)
+    written = write_token_files(docs, str(tmp_path), tokenizer_path(), files=2, file_tokens=1000).persist()
+    assert written.count() > 2 and written.agg({"n_documents": "sum"}).first()[0] == 3 * len(texts)
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
