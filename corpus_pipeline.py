@@ -2,7 +2,11 @@
 
 ``STAGES`` lists (name, function); a function takes (spark, docs, sf_dir) and returns
 a DataFrame. Between stages the documents are written as Parquet and read again.
-The first stage numbers the rows (``row_id``), as a ``doc_id`` can be null or repeated.
+The first stage numbers the rows (``__row_id``), as a ``doc_id`` can be null or repeated.
+
+Every stage takes an empty table, texts of any length and null in any column: a document
+without text is neither toxic, contaminated nor a copy, and has no words for the mix to take.
+Of equal documents one stays. All columns pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,17 +23,31 @@ from tessera.session import WorkTables
 from tessera.sources.tables import read_table
 
 
+ROW = "__row_id"
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text, and all other columns in one, so that none can clash with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`").alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity under 0.7, by a model of the labelled ones, with their ``row_id``."""
+    """Documents with a toxicity under 0.7, by a model of the labelled ones, now with row numbers."""
+    docs = docs.drop(ROW)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, model).filter("toxicity < 0.7").select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
+    model = fit_toxicity(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id"), hash_column="text_hash")
+    clean = score_toxicity(_packed(docs), model).filter("toxicity < 0.7")
+    return _unpacked(clean, docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, by five-word shingles."""
-    dropped = near_duplicates(docs, id_column="row_id").filter("not kept").select(F.col("doc_id").alias("row_id"))
-    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs, id_column=ROW).filter("not kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,23 +58,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0))
     items = read_table(spark, sf_dir, "benchmark").withColumn("n_words", n_words)
-    found = benchmark_passages(docs, items.filter("n_words >= 10"), window=10)
-    clean = found.filter(F.size("passages") == 0).select(docs.columns)
+    found = benchmark_passages(_packed(docs), items.filter("n_words >= 10"), window=10)
+    clean = found.filter(F.size("passages") == 0).select("doc_id", "text", "others")
     short = items.filter("n_words between 1 and 9")
     if short.isEmpty():
-        return clean
+        return _unpacked(clean, docs.columns)
     covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
-    return benchmark_passages(clean, short, window=10).filter(2 * covered <= F.col("n_words")).select(docs.columns)
+    return _unpacked(benchmark_passages(clean, short, window=10).filter(2 * covered <= F.col("n_words")), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return take_mix(docs, mix_sources(docs, id_column="row_id"), id_column="row_id")
+    return take_mix(docs, mix_sources(docs, id_column=ROW), id_column=ROW)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the mix, and where each document stands in them."""
-    return tokenized(docs)
+    """Token files of the mix, in its order, and where each document stands in them."""
+    return tokenized(docs, order=[F.monotonically_increasing_id()])
 
 
 STAGES = [
