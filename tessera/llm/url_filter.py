@@ -51,7 +51,7 @@ ORDINARY = (
 _PLAIN = "www m blog com net org html htm php index".split()
 #: Letters of a word inside a joined name; shorter ones are found in too many names by chance.
 _SHORTEST, _LONGEST = 3, 24
-_SEED_HOSTS = 500
+_SEED_PAGES = 500
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -85,14 +85,14 @@ def divide(name: str, known: list[tuple[int, int, int]], total: int) -> list[str
 
 
 def word_counts(pages: DataFrame, text_column: str | None) -> DataFrame:
-    """(piece, count): on how many hosts a word stands in page texts, besides the seeds. A host's own name is no evidence."""
+    """(piece, count): on how many pages a word stands, besides the seeds. Pages of a host that is named so are no evidence."""
     spark = pages.sparkSession
-    seeds = spark.createDataFrame([(w, _SEED_HOSTS) for w in sorted({w for name in UNWANTED + ORDINARY for w in name.split()})], "piece string, count long")
+    seeds = spark.createDataFrame([(w, _SEED_PAGES) for w in sorted({w for name in UNWANTED + ORDINARY for w in name.split()})], "piece string, count long")
     if text_column is None:
         return seeds
     plain = F.lower(F.regexp_replace(F.col(text_column).cast("string"), r"<[^>]*+>", " "))
     words = pages.select("host", F.explode(F.array_distinct(F.split(plain, r"[^\p{L}]+"))).alias("piece"))
-    words = words.filter(F.length("piece").between(_SHORTEST, _LONGEST) & ~F.col("host").contains(F.col("piece"))).distinct()
+    words = words.filter(F.length("piece").between(_SHORTEST, _LONGEST) & ~F.col("host").contains(F.col("piece")))
     return words.groupBy("piece").agg(F.count("*").alias("count")).unionByName(seeds).groupBy("piece").agg(F.sum("count").alias("count"))
 
 
