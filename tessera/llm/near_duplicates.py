@@ -82,7 +82,8 @@ def sketch(documents: DataFrame, id_column: str, text_column: str, shingle_words
                 for own in shingle_sets(words_of(texts, SPACED), shingle_words):
                     n.append(len(own))
                     keys.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
-                    values = (own * multipliers).min(axis=1) if len(own) else None
+                    # in pieces, so that a long text doesn't take its own size for every coordinate
+                    values = np.min([(own[i : i + 4096] * multipliers).min(axis=1) for i in range(0, len(own), 4096)], axis=0) if len(own) else None
                     signatures.append(None if values is None else values.view(np.int64))
                     marks.append(None if values is None else np.resize(mix(values).astype(np.uint8), -(-coordinates // 8) * 8).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
