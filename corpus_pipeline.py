@@ -26,13 +26,13 @@ from tessera.sources.tables import read_table
 ROW = "__row_id"
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Id, text, and all other columns in one, so that none can clash with what an operator adds."""
-    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+def _renamed(docs: DataFrame) -> DataFrame:
+    """Id, text, and all other columns under numbers, so that none can clash with what an operator adds."""
+    return docs.select([F.col(f"`{c}`").alias(c if c in ("doc_id", "text") else f"__column_{i}") for i, c in enumerate(docs.columns)])
 
 
-def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`").alias(c) for c in columns])
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select([F.col(c if c in ("doc_id", "text") else f"__column_{i}").alias(c) for i, c in enumerate(columns)])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = docs.drop(ROW)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = fit_toxicity(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id"), hash_column="text_hash")
-    clean = score_toxicity(_packed(docs), model).filter("toxicity < 0.7")
-    return _unpacked(clean, docs.columns).withColumn(ROW, F.monotonically_increasing_id())
+    clean = score_toxicity(_renamed(docs), model).filter("toxicity < 0.7")
+    return _restored(clean, docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +58,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0))
     items = read_table(spark, sf_dir, "benchmark").withColumn("n_words", n_words)
-    found = benchmark_passages(_packed(docs), items.filter("n_words >= 10"), window=10)
-    clean = found.filter(F.size("passages") == 0).select("doc_id", "text", "others")
+    found = benchmark_passages(_renamed(docs), items.filter("n_words >= 10"), window=10)
+    clean = found.filter(F.size("passages") == 0).drop("passages", "items", "n_words")
     short = items.filter("n_words between 1 and 9")
     if short.isEmpty():
-        return _unpacked(clean, docs.columns)
+        return _restored(clean, docs.columns)
     covered = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
-    return _unpacked(benchmark_passages(clean, short, window=10).filter(2 * covered <= F.col("n_words")), docs.columns)
+    return _restored(benchmark_passages(clean, short, window=10).filter(2 * covered <= F.col("n_words")), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
