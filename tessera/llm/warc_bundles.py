@@ -42,21 +42,22 @@ def _page_of(record: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = "1970-01-01T00:00:00Z") -> bytes:
-    """A response, or a revisit without a body that names the record with the same payload.
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = "1970-01-01T00:00:00Z") -> tuple[str, bytes]:
+    """Identifier and bytes of a response, or of a revisit without a body that names the record with the same payload.
 
     ``Payload-Length`` is an extension field; it keeps the size that a revisit's body would have.
     """
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     digest = payload_digest(payload)
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_id(page_id, digest)), ("WARC-Date", date),
+    own_id = record_id(page_id, digest)
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", own_id), ("WARC-Date", date),
               ("WARC-Target-URI", target), ("WARC-Payload-Digest", f"sha1:{digest}"), ("Payload-Length", len(payload))]
     if refers_to is not None:
         fields += [("WARC-Refers-To", record_id(refers_to, digest)), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
         payload = b""
     fields.append(("Content-Length", len(payload)))
     head = "".join(f"{k}: {v}\r\n" for k, v in fields)
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + payload + b"\r\n\r\n"
+    return own_id, b"WARC/1.1\r\n" + head.encode() + b"\r\n" + payload + b"\r\n\r\n"
 
 
 def parse_record(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
@@ -102,11 +103,11 @@ def read_record(path: str, frame: int, offset: int) -> tuple[dict[str, str], byt
     return parse_record(data, offset)[:2]
 
 
-def read_bundle(path: str) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """(frame, offset, fields, body) of every record, a frame at a time."""
+def read_bundle(path: str, frames: slice = slice(None)) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """(frame, offset, fields, body) of every record in ``frames``, a frame at a time."""
     store, own = _store(path)
     with store.open_input_file(own) as f:
-        for frame, (start, packed, plain) in enumerate(read_seek_table(f)):
+        for frame, (start, packed, plain) in list(enumerate(read_seek_table(f)))[frames]:
             data, at = zstandard.ZstdDecompressor().decompress(f.read_at(packed, start), max_output_size=plain), 0
             while at < len(data):
                 fields, body, after = parse_record(data, at)
@@ -115,7 +116,7 @@ def read_bundle(path: str) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
 
 
 def write_bundles(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, frame_bytes: int = 1 << 20, level: int = 3) -> DataFrame:
-    """Writes a record per row of ``pages`` (page_id, url, html); returns the index (page_id, path, frame, offset).
+    """Writes a record per row of ``pages`` (page_id, url, html); returns the index (record_id, page_id, path, frame, offset).
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` the one with the
     largest id is a response, the others revisit it; smaller payloads are all responses.
@@ -153,11 +154,11 @@ def write_bundles(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, f
 
                 for batch in batches:
                     for page, url, html, refers_to in zip(*[c for c in batch.columns]):
-                        record = warc_record(page.as_py(), url.as_py(), html.as_py().encode(), refers_to.as_py())
+                        name_of, record = warc_record(page.as_py(), url.as_py(), html.as_py().encode(), refers_to.as_py())
                         if held and size + len(record) > frame_bytes:
                             flush()
                             held, size = [], 0
-                        places.append((page.as_py(), len(sizes), size))
+                        places.append((name_of, page.as_py(), len(sizes), size))
                         held.append(record)
                         size += len(record)
                 if held:
@@ -167,26 +168,36 @@ def write_bundles(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, f
                 store.delete_file(f"{base}/{name}.part")
                 return
             store.move(f"{base}/{name}.part", f"{base}/{name}")
-            ids, frames, offsets = zip(*places)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([f"{folder}/{name}"] * len(ids)), pa.array(frames, pa.int64()),
-                                              pa.array(offsets, pa.int64())], names=["page_id", "path", "frame", "offset"])
+            records, ids, frames, offsets = zip(*places)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(records), pa.array(ids, pa.int64()), pa.array([f"{folder}/{name}"] * len(ids)), pa.array(frames, pa.int64()),
+                 pa.array(offsets, pa.int64())], names=["record_id", "page_id", "path", "frame", "offset"])
 
         return work.keep(typed.select("page_id", "url", "html", "refers_to").mapInArrow(
-            run, "page_id long, path string, frame long, offset long"), "index", result=True)
+            run, "record_id string, page_id long, path string, frame long, offset long"), "index", result=True)
+
+
+#: Consecutive frames of a bundle that are read in one piece.
+FRAMES_PER_PIECE = 32
 
 
 def read_bundles(index: DataFrame) -> DataFrame:
-    """Every record of the indexed bundles: page_id, url, record_type, refers_to, payload_bytes, payload_digest, body."""
-    paths = index.select("path").distinct()
+    """Every record of the indexed bundles: record_id, page_id, url, record_type, refers_to, payload_bytes, payload_digest, body.
+
+    Bundles are read in pieces of some frames, dealt evenly to as many tasks as there are
+    bundles. An index without rows gives none.
+    """
+    pieces = index.select("path", F.expr(f"frame div {FRAMES_PER_PIECE}").alias("piece")).distinct()
+    bundles = index.agg(F.count_distinct("path")).first()[0]
 
     def run(batches):
         for batch in batches:
-            for path in batch.column(0).to_pylist():
+            for path, piece in zip(*[c.to_pylist() for c in batch.columns]):
                 rows, size = [], 0
-                for _, _, fields, body in read_bundle(path):
-                    rows.append({"page_id": _page_of(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-                                 "refers_to": _page_of(fields.get("WARC-Refers-To")), "payload_bytes": int(fields["Payload-Length"]),
-                                 "payload_digest": fields["WARC-Payload-Digest"][5:], "body": body})
+                for _, _, fields, body in read_bundle(path, slice(piece * FRAMES_PER_PIECE, (piece + 1) * FRAMES_PER_PIECE)):
+                    rows.append({"record_id": fields["WARC-Record-ID"], "page_id": _page_of(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
+                                 "record_type": fields["WARC-Type"], "refers_to": _page_of(fields.get("WARC-Refers-To")),
+                                 "payload_bytes": int(fields["Payload-Length"]), "payload_digest": fields["WARC-Payload-Digest"][5:], "body": body})
                     size += len(body)
                     if size > 8 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -194,6 +205,7 @@ def read_bundles(index: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("body", pa.binary())])
-    return paths.mapInArrow(run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, body binary")
+    schema = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+                        ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("body", pa.binary())])
+    return pieces.repartition(max(1, bundles)).mapInArrow(
+        run, "record_id string, page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, body binary")

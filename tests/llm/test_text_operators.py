@@ -21,7 +21,7 @@ from tessera.llm.queries import chat_digests, tokenized, tokenizer_path
 from tessera.llm.token_files import decode_numbers, encode_numbers, read_shard, write_shard, write_token_files
 from tessera.llm.toxicity import GRAMMAR, INSULT, NEGATION, TARGET, fit_toxicity, score_toxicity
 from tessera.llm.url_filter import UrlRule, divide, filter_urls, fit_url_model
-from tessera.llm.warc_bundles import payload_digest, read_bundles, read_record, write_bundles
+from tessera.llm.warc_bundles import FRAMES_PER_PIECE, payload_digest, read_bundles, read_record, write_bundles
 
 WORDS = [f"{a}{b}" for a in "ka lo mi nu pe ra si to vu".split() for b in "ban del fir gom hus".split()]
 DOCS = "doc_id long, text string, source string, toxicity string"
@@ -208,6 +208,17 @@ def test_bundles_keep_every_version_of_a_page(spark, tmp_path):
         (None, "alone", None, "alone"), (None, "twice", None, "twice"), (None, "twice", None, "twice")])
 
 
+def test_every_record_is_found_by_its_identifier(spark, tmp_path):
+    pages = spark.range(600).selectExpr("if(id % 3 = 0, null, id div 2) as page_id", "'u' as url", "repeat(cast(id div 4 as string), 200) as html")
+    index = write_bundles(pages.repartition(4), str(tmp_path), frame_bytes=2000)
+    back = read_bundles(index)
+    assert back.rdd.getNumPartitions() == index.select("path").distinct().count() == 4
+    places = index.collect()
+    assert len(places) == 600 and max(p.frame for p in places) >= FRAMES_PER_PIECE
+    assert all(read_record(p.path, p.frame, p.offset)[0]["WARC-Record-ID"] == p.record_id for p in places)
+    assert Counter(p.record_id for p in places) == Counter(r.record_id for r in back.collect())
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://A.com/x", "http://www.bad.com/en/1?q#f", "ftp://casinowin.org/a", "http://daily-news.org/", "no address", None, "http://notbad.org/en/"]
     rules = [UrlRule("allow", "com", "/"), UrlRule("block", "bad.com", "/en/"), UrlRule("block", "bad.org", "/")]
