@@ -16,7 +16,9 @@ dealt into parts, and what is to be joined to them goes to every part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import WorkTables
@@ -60,6 +62,12 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     ).select("e.src", "e.dst", "weight")
 
 
+def strongest_partners(edges: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first k edges of every ``src`` in ``order``, with their rank; each task keeps only k per vertex before the shuffle."""
+    nth = F.row_number().over(Window.partitionBy("src").orderBy(*order))
+    return edges.withColumn("rank", nth).filter(F.col("rank") <= k)
+
+
 #: Edges of one vertex that may meet in one task.
 EDGES_PER_PART = 50_000
 

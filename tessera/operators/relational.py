@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import WorkTables
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order`` with a 1-based rank column first.
@@ -26,6 +28,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return ranked.select(rank_col, *[c for c in head.columns])
 
 
+def numbered(values: DataFrame, column: str, number: str, work: WorkTables) -> DataFrame:
+    """The distinct values of ``column`` with their place (from 0) in its order.
+
+    Rows are numbered inside sorted partitions; only the partitions' sizes are summed in one place.
+    """
+    place = {"_part": F.spark_partition_id(), "_nth": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}
+    rows = work.keep(values.select(column).distinct().orderBy(column).withColumns(place), f"numbered-{number}")
+    before = F.sum("n").over(Window.orderBy("_part")) - F.col("n")
+    starts = rows.groupBy("_part").agg(F.count("*").alias("n")).select("_part", before.alias("_start"))
+    return rows.join(starts, "_part").select(column, (F.col("_start") + F.col("_nth")).alias(number))
+
+
 def unique_key_join(
     left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, how: str = "inner"
 ) -> DataFrame:

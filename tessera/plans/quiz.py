@@ -9,7 +9,7 @@ one-row aggregate; ties go to the smallest key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_ratio
@@ -156,3 +156,19 @@ def top_answers_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratio.orderBy(F.col("ratio").desc(), F.col("courseid"), F.col("quizid")).limit(1).select(
         "courseid", "quizid", "answers", "members", "ratio"
     )
+
+
+def question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question: users who try it, users who solve it, and after how many answers.
+
+    Every user counts once, however often they answer; answers that were never judged
+    are left out.
+    """
+    question = ["question_kind", "question_id"]
+    tries = Window.partitionBy(*question, "userid").orderBy("submitted_at", "answer_id")
+    judged = _answers(spark, data_dir).filter(F.col("correct").isNotNull()).withColumn("nth", F.row_number().over(tries))
+    per_user = judged.groupBy(*question, "userid").agg(F.min(F.when(F.col("correct") == 1, F.col("nth"))).alias("solved_at"))
+    return per_user.groupBy(*question).agg(F.count("*").alias("users"), F.count("solved_at").alias("solvers"),
+                                           F.count_if(F.col("solved_at") == 1).alias("at_once"), F.avg("solved_at").alias("mean_attempts")).select(
+        *question, "users", "solvers", safe_ratio("solvers", "users").alias("solved_share"),
+        safe_ratio("at_once", "users").alias("first_try_share"), "mean_attempts")

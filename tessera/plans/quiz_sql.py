@@ -73,3 +73,15 @@ SELECT cq.courseid, cq.quizid, a.answers, mem.members, a.answers::DOUBLE / mem.m
 FROM cq JOIN a ON cq.quizid = a.quizid JOIN mem ON cq.courseid = mem.courseid
 ORDER BY ratio DESC, cq.courseid, cq.quizid LIMIT 1
 """
+
+QUESTION_DIFFICULTY_SQL = """
+WITH judged AS (
+  SELECT question_kind, question_id, userid, correct,
+         row_number() OVER (PARTITION BY question_kind, question_id, userid ORDER BY submitted_at, answer_id) AS nth
+  FROM quiz_answers WHERE correct IS NOT NULL
+),
+u AS (SELECT question_kind, question_id, userid, min(nth) FILTER (WHERE correct = 1) AS solved_at FROM judged GROUP BY ALL)
+SELECT question_kind, question_id, count(*) AS users, count(solved_at) AS solvers, count(solved_at) / count(*) AS solved_share,
+       count(*) FILTER (WHERE solved_at = 1) / count(*) AS first_try_share, avg(solved_at) AS mean_attempts
+FROM u GROUP BY question_kind, question_id
+"""

@@ -8,7 +8,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import top_k
+from tessera.operators.graph import both_directions, cooccurrence_pairs, strongest_partners
+from tessera.operators.relational import numbered, top_k
 from tessera.operators.stats import describe_columns
 from tessera.session import WorkTables
 from tessera.sources.ratings import parse_ratings, rejected_rating_lines
@@ -56,7 +57,7 @@ def most_rated_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def _fit_preferences(ratings: DataFrame, mean: float, seed: int):
     """Factors of users and items for how far a rating lies from the mean."""
-    als = ALS(userCol="user_id", itemCol="item_id", ratingCol="above", rank=8, maxIter=10, regParam=0.3, seed=seed)
+    als = ALS(userCol="user", itemCol="item", ratingCol="above", rank=8, maxIter=10, regParam=0.3, seed=seed)
     return als.fit(ratings.withColumn("above", F.col("rating") - mean))
 
 
@@ -66,11 +67,15 @@ def recommend_items(spark: SparkSession, data_dir: str, k: int = 10, seed: int =
     ``test_rmse`` is the error of a model that has not seen a fifth of the ratings, on that
     fifth; ``mean_rmse`` that of always predicting the mean. Users are asked for in groups
     by how many items they rated: each group gets enough items to leave k after taking
-    out the rated ones, so the rows in between stay in proportion to the ratings.
+    out the rated ones, so the rows in between stay in proportion to the ratings. Ids can be
+    any 64-bit number: the factors are learnt for users and items numbered from 0.
     """
     with WorkTables(spark, "recommendations") as work:
         rated = ingest_ratings(spark, data_dir).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
-        rated = work.keep(rated.withColumn("held_out", F.pmod(F.xxhash64("user_id", "item_id", F.lit(seed)), F.lit(5)) == 0), "ratings")
+        rated = work.keep(rated.withColumn("held_out", F.pmod(F.xxhash64("user_id", "item_id", F.lit(seed)), F.lit(5)) == 0), "ratings-by-id")
+        user_numbers = work.keep(numbered(rated, "user_id", "user", work), "user-numbers")
+        item_numbers = work.keep(numbered(rated, "item_id", "item", work), "item-numbers")
+        rated = work.keep(rated.join(user_numbers, "user_id").join(item_numbers, "item_id"), "ratings")
         means = rated.agg(F.avg("rating").alias("all"), F.avg(F.when(~F.col("held_out"), F.col("rating"))).alias("train")).first()
         errors = {"test_rmse": None, "mean_rmse": None}
         if means["train"] is not None:
@@ -79,19 +84,52 @@ def recommend_items(spark: SparkSession, data_dir: str, k: int = 10, seed: int =
             above = F.col("rating") - means["train"]
             errors = predicted.agg(F.sqrt(F.avg((above - F.nanvl(F.col("prediction"), F.lit(0.0))) ** 2)).alias("test_rmse"),
                                    F.sqrt(F.avg(above ** 2)).alias("mean_rmse")).first().asDict()
-        schema = "user_id long, item_id long, above double"
+        schema = "user long, item long, above double"
         found = spark.createDataFrame([], schema)
         if means["all"] is not None:
             model = _fit_preferences(rated, means["all"], seed)
-            users = work.keep(rated.groupBy("user_id").agg(F.floor(F.log2(F.count("*"))).alias("size")), "users")
+            users = work.keep(rated.groupBy("user").agg(F.floor(F.log2(F.count("*"))).alias("size")), "users")
             groups = [row["size"] for row in users.select("size").distinct().collect()]  # one per power of two
             found = reduce(DataFrame.union, [
                 model.recommendForUserSubset(users.filter(F.col("size") == size), k + 2 ** (size + 1))
-                .select(F.col("user_id").cast("long"), F.explode("recommendations").alias("r"))
-                .select("user_id", F.col("r.item_id").cast("long").alias("item_id"), F.col("r.rating").cast("double").alias("above"))
+                .select(F.col("user").cast("long"), F.explode("recommendations").alias("r"))
+                .select("user", F.col("r.item").cast("long").alias("item"), F.col("r.rating").cast("double").alias("above"))
                 for size in groups])
-        order = Window.partitionBy("user_id").orderBy(F.desc("above"), "item_id")
-        best = found.join(rated, ["user_id", "item_id"], "left_anti").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        order = Window.partitionBy("user").orderBy(F.desc("above"), "item")
+        best = found.join(rated, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        best = best.join(user_numbers, "user").join(item_numbers, "item")
         return work.keep(best.select(
             "user_id", "rank", "item_id", (F.col("above") + F.lit(means["all"]).cast("double")).alias("predicted"),
             *[F.lit(v).cast("double").alias(name) for name, v in errors.items()]), "recommendations", result=True)
+
+
+def top_rated_item_polarity(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 10) -> DataFrame:
+    """How divided opinions are on the k items with the best mean rating: 0 if all agree, 1 if half give 1 and half 5."""
+    n, total, squares = F.col("ratings"), F.col("total"), F.col("squares")
+    per = ingest_ratings(spark, data_dir).groupBy("item_id").agg(
+        F.count("*").alias("ratings"), F.sum("rating").alias("total"), F.sum(F.col("rating") * F.col("rating")).alias("squares"),
+        F.count_if(F.col("rating") == 1).alias("ones"), F.count_if(F.col("rating") == 5).alias("fives")).filter(n >= min_ratings)
+    best = top_k(per.withColumn("mean_rating", total / n), [F.desc("mean_rating"), F.desc("ratings"), F.col("item_id")], k)
+    # whole numbers up to the last division, so that full agreement is exactly 0
+    variance = (n * squares - total * total) / (n * n)
+    return best.select("rank", "item_id", "ratings", "mean_rating", (F.col("ones") / n).alias("share_1"), (F.col("fives") / n).alias("share_5"), (variance / 4).alias("polarity"))
+
+
+def items_liked_together(spark: SparkSession, data_dir: str, k: int = 10, min_rating: float = 4) -> DataFrame:
+    """Per item, the k items most liked by the same users, by the share of all who like either.
+
+    A user's liked items are paired in blocks, so users who like very many items spread
+    over tasks, and pairs are counted before they are shuffled.
+    """
+    with WorkTables(spark, "liked-together") as work:
+        liked = ingest_ratings(spark, data_dir).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+        liked = work.keep(liked.filter(F.col("rating") >= min_rating).select("user_id", "item_id"), "liked")
+        fans = liked.groupBy("item_id").agg(F.count("*").alias("fans"))
+        pairs = cooccurrence_pairs(liked, "user_id", "item_id")
+        for side in ("a", "b"):
+            pairs = pairs.join(fans.select(F.col("item_id").alias(side), F.col("fans").alias(f"fans_{side}")), side)
+        # both counts ride along in one column, as an edge has one weight
+        similarity = F.col("weight") / (F.col("fans_a") + F.col("fans_b") - F.col("weight"))
+        edges = both_directions(pairs.withColumn("weight", F.struct(similarity.alias("similarity"), F.col("weight").alias("shared"))))
+        best = strongest_partners(edges, [F.desc("weight"), F.col("dst")], k)
+        return work.keep(best.select(F.col("src").alias("item_id"), "rank", F.col("dst").alias("other_item_id"), "weight.shared", "weight.similarity"), "result", result=True)

@@ -70,3 +70,30 @@ SELECT file_name, line_no, line,
 FROM checked
 WHERE h IS NULL AND (item_id IS NULL OR NOT (shaped AND user_id IS NOT NULL AND coalesce(rating BETWEEN 1 AND 5, false)))
 """
+
+TOP_RATED_ITEM_POLARITY_SQL = f"""
+WITH {PARSED_RATINGS},
+per AS (
+  SELECT item_id, count(*) AS ratings, avg(rating::DOUBLE) AS mean_rating, avg((rating = 1)::INT) AS share_1, avg((rating = 5)::INT) AS share_5,
+         var_pop(rating) / 4 AS polarity
+  FROM ratings GROUP BY item_id HAVING count(*) >= 10
+)
+SELECT row_number() OVER (ORDER BY mean_rating DESC, ratings DESC, item_id)::INT AS rank, * FROM per QUALIFY rank <= 10
+"""
+
+ITEMS_LIKED_TOGETHER_SQL = f"""
+WITH {PARSED_RATINGS},
+liked AS (SELECT user_id, item_id FROM ratings GROUP BY ALL HAVING avg(rating::DOUBLE) >= 4),
+fans AS (SELECT item_id, count(*) AS n FROM liked GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS shared
+  FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2
+),
+scored AS (
+  SELECT p.*, shared / (f.n + o.n - shared) AS similarity
+  FROM pairs p JOIN fans f ON f.item_id = p.item_id JOIN fans o ON o.item_id = p.other_item_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, shared DESC, other_item_id)::INT AS rank,
+       other_item_id, shared, similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import as_list, pearson, safe_ratio, strip_suffixes
@@ -24,13 +24,17 @@ from tessera.operators.models import best_kmeans, squared_distance_to_centre
 from tessera.operators.relational import containment_join, top_k, unique_key_join
 from tessera.operators.stats import bin_index
 from tessera.sources.labour import (
+    COUNTY,
     LABOUR_FORCE,
+    MONTHS,
     RATE,
     county_codes,
+    decode_series,
     rejected_series,
     typed_series,
     usable_rows,
 )
+from tessera.session import WorkTables
 from tessera.sources.tables import read_table, write_with_quarantine
 
 COUNTY_SUFFIXES = (" County", " Parish", " Borough")
@@ -209,6 +213,8 @@ def rate_vote_correlation(spark: SparkSession, data_dir: str, year: int = 2016,
     pts = m.join(_matched_counties(spark, data_dir), "area_code").select(
         "area_code", "rate", safe_ratio("votes_gop", "total_votes").alias("share")
     )
+    with WorkTables(spark, "rate-votes") as work:  # the join runs once, for the points and for r
+        pts = work.keep(pts, "points", result=True)
     r = pts.agg(pearson("rate", "share").alias("r")).first()["r"]
     return pts.select("area_code", "rate", "share", F.lit(r).cast("double").alias("r"))
 
@@ -259,10 +265,15 @@ def cluster_counties(
 ):
     """k-means over standardised county features; clusters numbered by ascending mean share_gop.
 
-    Returns (assigned DataFrame, total cost). Counties number in the thousands,
-    so the feature table is cached for the repeated fits.
+    Returns (assigned DataFrame, total cost). The assignment is a written table, so
+    nothing stays cached; the features of the few thousand counties are, during the fits.
     """
-    feats = _county_table(spark, data_dir, year).dropna(subset=FEATURES).cache()
+    with WorkTables(spark, "county-clusters") as work:
+        feats = work.keep(_county_table(spark, data_dir, year).dropna(subset=FEATURES), "features")
+        return _cluster(work, feats, k, seed, runs)
+
+
+def _cluster(work: WorkTables, feats: DataFrame, k: int, seed: int, runs: int):
     stats = feats.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
     z = feats.withColumns(
         {
@@ -279,11 +290,8 @@ def cluster_counties(
     remap = None
     for old, new in mapping.items():
         remap = F.when(F.col("prediction") == old, F.lit(new)) if remap is None else remap.when(F.col("prediction") == old, F.lit(new))
-    assigned = pred.withColumn("cluster", remap.cast("int")).drop("features", "prediction").cache()
-    assigned.count()
-    # keep only the (small) result; the inputs of the fits are released
+    assigned = work.keep(pred.withColumn("cluster", remap.cast("int")).drop("features", "prediction"), "assigned", result=True)
     z.unpersist()
-    feats.unpersist()
     return assigned, cost
 
 
@@ -313,7 +321,6 @@ def county_kmeans_summary(
     def one(k):
         assigned, cost = cluster_counties(spark, data_dir, k, seed)
         n = assigned.count()
-        assigned.unpersist()
         return (int(k), n, cost, (cost / n) ** 0.5 if n else None)
 
     ks = as_list(ks)
@@ -460,3 +467,29 @@ def highest_labour_values(spark: SparkSession, data_dir: str, measure: str = "04
     top = top_k(values, [F.desc("value"), F.asc("area_code"), F.asc("year"), F.asc("period"), F.asc("series_id")], k)
     names = read_table(spark, data_dir, "areas").select("area_code", "area_text").dropDuplicates(["area_code"])
     return top.join(names, "area_code", "left").select("rank", "area_code", "area_text", "year", "period", "value")
+
+
+def worst_unemployment_rises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, the largest rise of the monthly rate over any earlier month, and when the rate was back.
+
+    A month with different rates is left out. Of equal rises (to 6 decimals) the one with
+    the earliest peak counts, from the latest month it can start in. A county has one row
+    per month by then, so its months fit one window.
+    """
+    is_rate = (F.substring("series_id", 19, 2) == RATE) & F.col("period").isin(MONTHS)
+    month = F.make_date("year", F.substring("period", 2, 2).cast("int"), F.lit(1))
+    rates = decode_series(_series(spark, data_dir).filter(is_rate)).filter("value_num is not null").withColumn("month", month)
+    rates = rates.groupBy("area_code", "month").agg(F.min("value_num").alias("rate"), F.max("value_num").alias("most")).filter("rate = most")
+    titles = _areas(spark, data_dir).filter(F.col("area_type_code") == COUNTY).groupBy("area_code").agg(F.min("area_text").alias("area_text"))
+    county = Window.partitionBy("area_code")
+    earlier = county.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    later_first = lambda c: (-F.unix_date(c)).alias("age")
+    lowest = F.min(F.struct(F.round("rate", 6).alias("level"), later_first("month"), "rate", "month")).over(earlier)
+    rise = F.when(F.col("rate") > F.col("low.rate"), F.struct(
+        F.round(F.col("rate") - F.col("low.rate"), 6).alias("size"), later_first("month"), "month", "rate", F.col("low").alias("start")))
+    worst = rates.join(titles, "area_code").withColumn("low", lowest).withColumn("worst", F.max(rise).over(county)).filter("worst is not null")
+    back = (F.col("month") > F.col("worst.month")) & (F.col("rate") <= F.col("worst.start.rate"))
+    return worst.groupBy("area_code").agg(F.first("area_text").alias("area_text"), F.first("worst").alias("worst"), F.min(F.when(back, F.col("month"))).alias("recovered_month")).select(
+        "area_code", "area_text", F.col("worst.start.month").alias("start_month"), F.col("worst.start.rate").alias("start_rate"),
+        F.col("worst.month").alias("peak_month"), F.col("worst.rate").alias("peak_rate"),
+        (F.col("worst.rate") - F.col("worst.start.rate")).alias("rise"), "recovered_month")

@@ -223,3 +223,21 @@ WITH v AS (
 SELECT row_number() OVER (ORDER BY value DESC, area_code, year, period) AS rank, area_code, area_text, year, period, value
 FROM v LEFT JOIN areas USING (area_code) ORDER BY 1 LIMIT 20
 """
+
+WORST_UNEMPLOYMENT_RISES_SQL = f"""
+WITH {USABLE_LABOUR_ROWS},
+r AS (
+  SELECT area_code, make_date(year, substr(period, 2)::INT, 1) AS m, min(v) AS rate FROM usable
+  WHERE measure = '03' AND area_code IN (SELECT area_code FROM counties)
+  GROUP BY 1, 2 HAVING min(v) = max(v)
+),
+worst AS (
+  SELECT a.area_code, a.m AS start_month, a.rate AS start_rate, b.m AS peak_month, b.rate AS peak_rate
+  FROM r a JOIN r b ON a.area_code = b.area_code AND a.m < b.m AND a.rate < b.rate
+  QUALIFY row_number() OVER (PARTITION BY a.area_code ORDER BY round(b.rate - a.rate, 6) DESC, b.m, a.m DESC) = 1
+)
+SELECT area_code, (SELECT min(area_text) FROM areas s WHERE s.area_code = w.area_code AND area_type_code = 'F') AS area_text,
+       start_month, start_rate, peak_month, peak_rate, peak_rate - start_rate AS rise,
+       (SELECT min(m) FROM r WHERE r.area_code = w.area_code AND r.m > w.peak_month AND r.rate <= w.start_rate) AS recovered_month
+FROM worst w
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import both_directions, connected_components, cooccurrence_pairs, pagerank
+from tessera.operators.graph import both_directions, connected_components, cooccurrence_pairs, pagerank, strongest_partners
 from tessera.operators.relational import top_k
 from tessera.session import WorkTables
 from tessera.sources.citations import citation_topics
@@ -108,3 +108,19 @@ def top_ranked_topics(spark: SparkSession, data_dir: str, k: int = 10, ascending
 def write_citation_topics(spark: SparkSession, data_dir: str, out_path: str) -> str:
     """Writes the (pmid, descriptor) topic table."""
     return write_table(ingest_citation_topics(spark, data_dir), out_path)
+
+
+def hidden_topic_links(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per major topic, the k topics never studied with it that share most partners with it.
+
+    Two topics share a partner where both stand in its list of linked topics, so the pairs
+    of those lists are counted as the pairs of articles are; long lists spread over tasks.
+    """
+    with WorkTables(spark, "hidden-links") as work:
+        topics = work.keep(_topics(spark, data_dir), "topics")
+        linked = work.keep(cooccurrence_pairs(_baskets(topics, True), "pmid", "ui").select("a", "b", "weight"), "linked")
+        shared = cooccurrence_pairs(both_directions(linked), "src", "dst").join(linked, ["a", "b"], "left_anti")
+        best = work.keep(strongest_partners(both_directions(shared), [F.desc("weight"), F.col("dst")], k), "best")
+        names = topics.groupBy("ui").agg(F.min("name").alias("name"))
+        named = best.join(names.withColumnRenamed("ui", "src"), "src").join(names.select(F.col("ui").alias("dst"), F.col("name").alias("other_name")), "dst")
+        return work.keep(named.select(F.col("src").alias("ui"), "rank", "name", F.col("dst").alias("other_ui"), "other_name", F.col("weight").alias("shared")), "result", result=True)

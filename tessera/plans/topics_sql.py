@@ -61,3 +61,17 @@ COMPONENT_SIZES_SQL = f"""
 WITH RECURSIVE {_MAJOR_GRAPH}
 SELECT component, count(*) AS size FROM labels GROUP BY component
 """
+
+HIDDEN_TOPIC_LINKS_SQL = f"""
+WITH {DESCRIPTOR_ROWS},
+mj AS (SELECT pmid, ui FROM topics WHERE major),
+e AS (SELECT DISTINCT a.ui AS src, b.ui AS dst FROM mj a JOIN mj b ON a.pmid = b.pmid AND a.ui <> b.ui),
+s AS (SELECT x.src AS ui, y.dst AS other_ui, count(*) AS shared FROM e x JOIN e y ON x.dst = y.src AND x.src <> y.dst GROUP BY 1, 2),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY ui ORDER BY shared DESC, other_ui) AS rank
+  FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = s.ui AND e.dst = s.other_ui)
+),
+names AS (SELECT ui, min(name) AS name FROM topics GROUP BY ui)
+SELECT b.ui, b.rank::INT AS rank, n.name, b.other_ui, o.name AS other_name, b.shared
+FROM best b JOIN names n ON n.ui = b.ui JOIN names o ON o.ui = b.other_ui WHERE b.rank <= 5
+"""

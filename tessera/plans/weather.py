@@ -457,3 +457,22 @@ def named_station_report(spark: SparkSession, data_dir: str, text: str = "lake",
         F.count_if(F.col("high").isNotNull() & F.col("rain").isNotNull()).alias("pairs"),
         pearson("high", "rain").alias("r"),
     )
+
+
+def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the trend of its temperature in degrees per decade, from years of anomalies.
+
+    A reading's anomaly is its distance from the station's own mean of that element and
+    calendar month, so neither the seasons nor gaps in the record bend the line. Readings
+    are summed by month first; all later steps share one partitioning by station.
+    """
+    readings = _temperature_readings(spark, data_dir, None).withColumn("month", F.month("obs_date"))
+    monthly = readings.groupBy("station_id", "element", "year", "month").agg(F.count("*").alias("n"), F.sum("value").alias("tenths")).repartition("station_id")
+    season = Window.partitionBy("station_id", "element", "month")
+    above = F.col("tenths") - F.col("n") * F.sum("tenths").over(season) / F.sum("n").over(season)
+    yearly = monthly.withColumn("above", above).groupBy("station_id", "year").agg((F.sum("above") / F.sum("n") / 10).alias("anomaly"))
+    trends = yearly.groupBy("station_id").agg(
+        F.count("*").alias("years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        (10 * F.regr_slope("anomaly", F.col("year").cast("double"))).alias("trend"))
+    flat = F.abs("trend") < 1e-9
+    return trends.filter("years >= 2").select("station_id", "years", "first_year", "last_year", F.when(flat, 0.0).otherwise(F.col("trend")).alias("trend_c"))

@@ -314,3 +314,14 @@ SELECT (SELECT count(*) FROM named) AS stations, (SELECT count(DISTINCT station_
             THEN corr(high, rain) END AS r
 FROM days
 """
+
+STATION_WARMING_TREND_SQL = f"""
+WITH {VALID_READINGS}, {LATEST_READINGS},
+r AS (
+  SELECT station_id, year(d)::INT AS y, value / 10.0 - avg(value / 10.0) OVER (PARTITION BY station_id, element, month(d)) AS anomaly
+  FROM latest WHERE element IN ('TMAX', 'TMIN')
+),
+per AS (SELECT station_id, y, avg(anomaly) AS a FROM r GROUP BY station_id, y),
+t AS (SELECT station_id, count(*) AS years, min(y) AS first_year, max(y) AS last_year, 10 * regr_slope(a, y) AS trend FROM per GROUP BY station_id)
+SELECT station_id, years, first_year, last_year, CASE WHEN abs(trend) < 1e-9 THEN 0 ELSE trend END AS trend_c FROM t WHERE years >= 2
+"""

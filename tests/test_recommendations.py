@@ -31,3 +31,11 @@ def test_unrated_items_of_the_own_taste_come_first(spark, tmp_path):
         if user:
             assert own[0]["item_id"] % 2 == user % 2
     assert [r["item_id"] for r in by_user[0]] == [7]
+
+
+def test_ids_can_exceed_32_bits(spark, tmp_path):
+    large = 3_000_000_000
+    ratings = [(large + u, large + i, 5 if u % 2 == i % 2 else 1) for u in range(20) for i in range(1, 11) if (u + i) % 4]
+    rows = recommend_items(spark, _lines(spark, tmp_path, ratings), k=2).collect()
+    assert {r["user_id"] for r in rows} == {large + u for u in range(20)}
+    assert not {(r["user_id"], r["item_id"]) for r in rows} & {(u, i) for u, i, _ in ratings}
