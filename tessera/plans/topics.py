@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import both_directions, connected_components, cooccurrence_pairs, pagerank, strongest_partners
-from tessera.operators.relational import top_k
+from tessera.operators.graph import both_directions, connected_components, cooccurrence_pairs, pagerank
+from tessera.operators.partners import closest_partners
+from tessera.operators.relational import numbered, top_k
 from tessera.session import WorkTables
 from tessera.sources.citations import citation_topics
 from tessera.sources.tables import read_table, write_table
@@ -113,14 +114,18 @@ def write_citation_topics(spark: SparkSession, data_dir: str, out_path: str) ->
 def hidden_topic_links(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per major topic, the k topics never studied with it that share most partners with it.
 
-    Two topics share a partner where both stand in its list of linked topics, so the pairs
-    of those lists are counted as the pairs of articles are; long lists spread over tasks.
+    Two topics share a partner where both stand in its list of linked topics. Shared partners
+    are counted topic by topic in blocks, so no pair of unlinked topics is shuffled but the best.
     """
     with WorkTables(spark, "hidden-links") as work:
         topics = work.keep(_topics(spark, data_dir), "topics")
-        linked = work.keep(cooccurrence_pairs(_baskets(topics, True), "pmid", "ui").select("a", "b", "weight"), "linked")
-        shared = cooccurrence_pairs(both_directions(linked), "src", "dst").join(linked, ["a", "b"], "left_anti")
-        best = work.keep(strongest_partners(both_directions(shared), [F.desc("weight"), F.col("dst")], k), "best")
-        names = topics.groupBy("ui").agg(F.min("name").alias("name"))
-        named = best.join(names.withColumnRenamed("ui", "src"), "src").join(names.select(F.col("ui").alias("dst"), F.col("name").alias("other_name")), "dst")
-        return work.keep(named.select(F.col("src").alias("ui"), "rank", "name", F.col("dst").alias("other_ui"), "other_name", F.col("weight").alias("shared")), "result", result=True)
+        major = _baskets(topics, True)
+        # numbers follow the order of the topics, so ties between them are the same
+        numbers = work.keep(numbered(major, "ui", "item", work), "numbers")
+        pairs = cooccurrence_pairs(major.join(numbers, "ui").select("pmid", "item"), "pmid", "item")
+        linked = work.keep(both_directions(pairs).select(F.col("src").alias("basket"), F.col("dst").alias("item")), "linked")
+        best = work.keep(closest_partners(linked, k, unlinked=True), "best")
+        names = work.keep(topics.groupBy("ui").agg(F.min("name").alias("name")).join(numbers, "ui"), "names")
+        named = best.join(names.withColumnRenamed("item", "src"), "src").join(
+            names.select(F.col("item").alias("dst"), F.col("ui").alias("other_ui"), F.col("name").alias("other_name")), "dst")
+        return work.keep(named.select("ui", "rank", "name", "other_ui", "other_name", "shared"), "result", result=True)
