@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import both_directions, cooccurrence_pairs, strongest_partners
+from tessera.operators.partners import closest_partners
 from tessera.operators.relational import numbered, top_k
 from tessera.operators.stats import describe_columns
 from tessera.session import WorkTables
@@ -118,18 +118,15 @@ def top_rated_item_polarity(spark: SparkSession, data_dir: str, k: int = 10, min
 def items_liked_together(spark: SparkSession, data_dir: str, k: int = 10, min_rating: float = 4) -> DataFrame:
     """Per item, the k items most liked by the same users, by the share of all who like either.
 
-    A user's liked items are paired in blocks, so users who like very many items spread
-    over tasks, and pairs are counted before they are shuffled.
+    Users in common are counted item by item in blocks, so no pair of items is shuffled but the best.
     """
     with WorkTables(spark, "liked-together") as work:
         liked = ingest_ratings(spark, data_dir).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
         liked = work.keep(liked.filter(F.col("rating") >= min_rating).select("user_id", "item_id"), "liked")
-        fans = liked.groupBy("item_id").agg(F.count("*").alias("fans"))
-        pairs = cooccurrence_pairs(liked, "user_id", "item_id")
-        for side in ("a", "b"):
-            pairs = pairs.join(fans.select(F.col("item_id").alias(side), F.col("fans").alias(f"fans_{side}")), side)
-        # both counts ride along in one column, as an edge has one weight
-        similarity = F.col("weight") / (F.col("fans_a") + F.col("fans_b") - F.col("weight"))
-        edges = both_directions(pairs.withColumn("weight", F.struct(similarity.alias("similarity"), F.col("weight").alias("shared"))))
-        best = strongest_partners(edges, [F.desc("weight"), F.col("dst")], k)
-        return work.keep(best.select(F.col("src").alias("item_id"), "rank", F.col("dst").alias("other_item_id"), "weight.shared", "weight.similarity"), "result", result=True)
+        # numbers follow the order of the items, so ties between them are the same
+        numbers = work.keep(numbered(liked, "item_id", "item", work), "numbers")
+        baskets = work.keep(liked.join(numbers, "item_id").select(F.col("user_id").alias("basket"), "item"), "baskets")
+        best = work.keep(closest_partners(baskets, k, by_similarity=True), "best")
+        named = best.join(numbers.withColumnRenamed("item", "src"), "src").join(
+            numbers.select(F.col("item").alias("dst"), F.col("item_id").alias("other_item_id")), "dst")
+        return work.keep(named.select("item_id", "rank", "other_item_id", "shared", "similarity"), "result", result=True)

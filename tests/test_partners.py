@@ -9,6 +9,7 @@ import pytest
 
 from tessera.operators import partners
 from tessera.operators.partners import closest_partners
+from tessera.plans import ratings
 
 
 def _expected(held, k, by_similarity=False, unlinked=False):
@@ -50,3 +51,17 @@ def test_only_the_best_partners_leave_a_task():
     cell = pa.table({"cell": [0, 0], "first": [True, False], "baskets": block["baskets"] * 2, "items": block["items"] * 2})
     # 300 items that share every basket make 89,700 pairs
     assert partners._best_of_cell(cell, 1, 5, True, False).num_rows == 300 * 5
+
+
+def test_pairs_of_liked_items_are_not_listed(spark, tmp_path, monkeypatch):
+    # made-up raters: all like items 1 to 40, so each two items are a pair
+    lines = [line for item in range(1, 41) for line in (f"{item}:", *(f"{2**62 + user},5" for user in range(3)))]
+    spark.createDataFrame([("a.txt", n, line) for n, line in enumerate(lines, 1)], "file_name string, line_no long, line string").write.parquet(
+        str(tmp_path / "rating_lines.parquet"))
+    ranked = []
+    strongest = partners.strongest_partners
+    monkeypatch.setattr(partners, "strongest_partners", lambda found, *rest: ranked.append(found.count()) or strongest(found, *rest))
+    rows = ratings.items_liked_together(spark, str(tmp_path), k=2).collect()
+    assert ranked == [40 * 2]
+    assert {tuple(r) for r in rows} == {
+        (i, rank, other, 3, 1.0) for i in range(1, 41) for rank, other in enumerate([j for j in (1, 2, 3) if j != i][:2], 1)}
