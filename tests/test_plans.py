@@ -45,3 +45,18 @@ def test_lyrics_are_never_shuffled(spark, data_root, report):
     plan = _plan(report(spark, os.path.join(data_root, "sf0.001")))
     exchanges = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part)]
     assert exchanges and not any("lyrics#" in part or "tokens#" in part for part in exchanges)
+
+
+def test_days_with_readings_are_shuffled_once_and_not_kept_one_by_one(spark, data_root):
+    plan = _plan(weather.station_element_coverage(spark, os.path.join(data_root, "sf0.001")))
+    parts = plan.split("\n\n")
+    assert len([part for part in parts if re.match(r"\(\d+\) Exchange", part)]) == 1
+    keys = [line for part in parts if re.match(r"\(\d+\) HashAggregate", part) for line in part.splitlines() if line.startswith("Keys")]
+    assert keys and not any("obs_date" in line or "day#" in line for line in keys)
+
+
+def test_days_of_a_leap_year_count_once_each(spark, tmp_path):
+    days = spark.sql("select explode(sequence(date'2016-01-01', date'2016-12-31')) as d").crossJoin(spark.range(2))
+    days.selectExpr("'S' as station_id", "date_format(d, 'yyyyMMdd') as obs_date", "'TMAX' as element", "int(id) as value",
+                    "string(null) as q_flag").write.parquet(str(tmp_path / "observations.parquet"))
+    assert [tuple(r) for r in weather.station_element_coverage(spark, str(tmp_path)).collect()] == [("S", 2016, "TMAX", 366)]
